@@ -17,11 +17,10 @@ def data_dir():
 def spark():
     from tidemark.session import build_session
 
-    s = build_session("local[4]", app_name="tidemark-tests", shuffle_partitions=4)
+    # A local folder stands in for the cluster's shared checkpoint storage in tests.
+    ckpt = tempfile.mkdtemp(prefix="tidemark-tests-")
+    s = build_session("local[4]", app_name="tidemark-tests", shuffle_partitions=4,
+                      extra={"spark.checkpoint.dir": ckpt})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="tidemark-tests-")
-        s.conf.set("spark.checkpoint.dir", ckpt)
-        s.sparkContext.setCheckpointDir(ckpt)
     yield s
     s.stop()

@@ -52,3 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
     return f"{shared_dir(spark)}/tidemark/{name}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    Used by iterative plans so that a lost executor re-reads the checkpoint instead of
+    replaying every earlier round.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/tidemark/rdd-checkpoints")
+    return df.checkpoint(eager=True)
