@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from ..config import DEFAULT
 from ..functions.scoring import r2_from_sums
-from ..functions.timecols import calendar_columns
+from ..functions.timecols import calendar_columns, time_of_day
 
 # Layout of the feature vector: index 0 is the weekday flag, then the one-hot blocks.
 WORKDAY_IDX = 0
@@ -77,8 +77,9 @@ def gram_statistics(train: DataFrame, keys: list[str]) -> DataFrame:
                  F.sum("ysq").alias("ysq"), F.min("lo").alias("lo"), F.max("hi").alias("hi")))
 
 
-def solve_gram(pdf: pd.DataFrame, keys: list[str], rcond: float) -> pd.DataFrame:
-    """Minimum-norm least squares of one series from its Gram entries."""
+def assemble_gram(pdf: pd.DataFrame):
+    """Dense augmented Gram matrix A, the vector t (sums of value - center per column), the
+    series center and the constant-constant row, from one series' sparse Gram entries."""
     pair = pdf["pair"].to_numpy()
     i, j = pair // DIM, pair % DIM
     cnt = pdf["cnt"].to_numpy(dtype=float)
@@ -96,43 +97,56 @@ def solve_gram(pdf: pd.DataFrame, keys: list[str], rcond: float) -> pd.DataFrame
     A[:, WORKDAY_IDX] = row
     A[WORKDAY_IDX, WORKDAY_IDX] = row[wd].sum()
     t[WORKDAY_IDX] = t[wd].sum()
+    return A, t, float(pdf["center"].iloc[0]), cc
+
+
+def _model_row(pdf: pd.DataFrame, keys: list[str], n: float, intercept: float, beta) -> pd.DataFrame:
+    out = {k: [pdf[k].iloc[0]] for k in keys}
+    out["n_train"] = [int(n)]
+    out["intercept"] = [float(intercept)]
+    out["coef"] = [list(map(float, beta))]
+    return pd.DataFrame(out)
+
 
+def solve_gram(pdf: pd.DataFrame, keys: list[str], rcond: float) -> pd.DataFrame:
+    """Minimum-norm least squares of one series from its Gram entries."""
+    A, t, center, cc = assemble_gram(pdf)
     n = A[CONST_IDX, CONST_IDX]
     s = A[:N_FEATURES, CONST_IDX]
-    center = float(pdf["center"].iloc[0])
     ybar_c = t[CONST_IDX] / n
     if cc["lo"] == cc["hi"]:
-        beta = np.zeros(N_FEATURES)
-        intercept = float(cc["lo"])
-    else:
-        G = A[:N_FEATURES, :N_FEATURES] - np.outer(s, s) / n
-        b = t[:N_FEATURES] - s * ybar_c
-        w, V = np.linalg.eigh(G)
-        keep = w > rcond * max(float(w.max()), 1.0)
-        Vk = V[:, keep]
-        beta = Vk @ ((Vk.T @ b) / w[keep])
-        intercept = float(center + ybar_c - (s / n) @ beta)
-    out = {k: [pdf[k].iloc[0]] for k in keys}
-    out["n_train"] = [int(n)]
-    out["intercept"] = [intercept]
-    out["coef"] = [beta.tolist()]
-    return pd.DataFrame(out)
+        return _model_row(pdf, keys, n, cc["lo"], np.zeros(N_FEATURES))
+    G = A[:N_FEATURES, :N_FEATURES] - np.outer(s, s) / n
+    b = t[:N_FEATURES] - s * ybar_c
+    w, V = np.linalg.eigh(G)
+    keep = w > rcond * max(float(w.max()), 1.0)
+    Vk = V[:, keep]
+    beta = Vk @ ((Vk.T @ b) / w[keep])
+    return _model_row(pdf, keys, n, center + ybar_c - (s / n) @ beta, beta)
 
 
-def fit_models(split: DataFrame, keys=("tag_id",), epoch_col: str = "epoch_s",
-               cfg=DEFAULT) -> DataFrame:
-    """One model row per series with at least one training point: keys, n_train, intercept, coef."""
-    keys = list(keys)
-    train = with_calendar(split.filter("is_train"), epoch_col, cfg.utc_offset_s)
-    gram = gram_statistics(train, keys)
+def model_schema(gram: DataFrame, keys: list[str]) -> T.StructType:
     key_fields = [f for f in gram.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [
+    return T.StructType(key_fields + [
         T.StructField("n_train", T.LongType()),
         T.StructField("intercept", T.DoubleType()),
         T.StructField("coef", T.ArrayType(T.DoubleType())),
     ])
+
+
+def train_gram(split: DataFrame, keys: list[str], epoch_col: str = "epoch_s", cfg=DEFAULT) -> DataFrame:
+    train = with_calendar(split.filter("is_train"), epoch_col, cfg.utc_offset_s)
+    return gram_statistics(train, keys)
+
+
+def fit_models(split: DataFrame, keys=("tag_id",), epoch_col: str = "epoch_s",
+               cfg=DEFAULT) -> DataFrame:
+    """One model row per series with at least one training point: keys, n_train, intercept, coef."""
+    keys = list(keys)
+    gram = train_gram(split, keys, epoch_col, cfg)
     rcond = cfg.eig_rcond
-    return gram.groupBy(*keys).applyInPandas(lambda pdf: solve_gram(pdf, keys, rcond), schema)
+    return gram.groupBy(*keys).applyInPandas(lambda pdf: solve_gram(pdf, keys, rcond),
+                                             model_schema(gram, keys))
 
 
 def fitted_value(coef: str = "coef", intercept: str = "intercept") -> Column:
@@ -162,27 +176,44 @@ def score_points(split: DataFrame, models: DataFrame, keys=("tag_id",), epoch_co
             .drop("coef"))
 
 
-def fit_quality(scored: DataFrame, keys=("tag_id",)) -> DataFrame:
-    """Training and test R² per series (each on its own mean), with set sizes."""
+def slot_statistics(scored: DataFrame, keys=("tag_id",), epoch_col: str = "epoch_s",
+                    offset_s: int = DEFAULT.utc_offset_s) -> DataFrame:
+    """Mergeable sums of scored points per series, set (train/test), weekday and time of day.
+
+    Fit quality and both curves are derived from this table, so the scored points are read
+    once. It has at most two rows per series and weekly slot, however long the history.
+    """
     keys = list(keys)
     y, f = F.col("value"), F.col("fitted")
     yc = y - F.col("center")
+    slots = scored.withColumns({"Time": time_of_day(epoch_col, offset_s),
+                                "WeekDay": F.col("weekday")})
+    return slots.groupBy(*keys, "is_train", "WeekDay", "Time").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).alias("sum_y"), F.sum(f).alias("sum_f"),
+        F.sum((y - f) * (y - f)).alias("sse"), F.sum(yc).alias("s1"), F.sum(yc * yc).alias("s2"),
+        F.min(y).alias("lo"), F.max(y).alias("hi"))
+
+
+def fit_quality(stats: DataFrame, models: DataFrame, keys=("tag_id",)) -> DataFrame:
+    """Training and test R² per series (each set on its own mean), with set sizes."""
+    keys = list(keys)
     aggs = []
     for name, cond in (("train", F.col("is_train")), ("test", ~F.col("is_train"))):
         aggs += [
-            F.count(F.when(cond, 1)).alias(f"n_{name}"),
-            F.sum(F.when(cond, (y - f) * (y - f))).alias(f"_sse_{name}"),
-            F.sum(F.when(cond, yc)).alias(f"_s1_{name}"),
-            F.sum(F.when(cond, yc * yc)).alias(f"_s2_{name}"),
-            F.min(F.when(cond, y)).alias(f"_lo_{name}"),
-            F.max(F.when(cond, y)).alias(f"_hi_{name}"),
+            F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).alias(f"n_{name}"),
+            F.sum(F.when(cond, F.col("sse"))).alias(f"_sse_{name}"),
+            F.sum(F.when(cond, F.col("s1"))).alias(f"_s1_{name}"),
+            F.sum(F.when(cond, F.col("s2"))).alias(f"_s2_{name}"),
+            F.min(F.when(cond, F.col("lo"))).alias(f"_lo_{name}"),
+            F.max(F.when(cond, F.col("hi"))).alias(f"_hi_{name}"),
         ]
-    df = scored.groupBy(*keys, "intercept").agg(*aggs)
+    df = stats.groupBy(*keys).agg(*aggs)
     for name in ("train", "test"):
         n = F.col(f"n_{name}")
         sst = F.col(f"_s2_{name}") - F.col(f"_s1_{name}") * F.col(f"_s1_{name}") / n
         df = df.withColumn(f"r2_{name}", r2_from_sums(
             n, F.col(f"_sse_{name}"), sst, F.col(f"_lo_{name}") == F.col(f"_hi_{name}")))
+    df = df.join(models.select(*keys, "intercept"), keys)
     return df.select(*keys, "n_train", "n_test", "intercept", "r2_train", "r2_test")
 
 
@@ -199,7 +230,17 @@ class SeriesModel:
         self.split = eligible
         self.models = fit_models(eligible, self.keys, epoch_col, cfg)
         self.scored = score_points(eligible, self.models, self.keys, epoch_col, cfg)
-        self.quality = fit_quality(self.scored, self.keys)
+        self.slot_stats = slot_statistics(self.scored, self.keys, epoch_col, cfg.utc_offset_s)
+        self.quality = fit_quality(self.slot_stats, self.models, self.keys)
+
+    def cut(self) -> "SeriesModel":
+        """Materialise the small model and slot tables in the shared checkpoint folder, so
+        later stages (quality, both curves, writes) restart from them after a lost executor."""
+        from ..session import cut_lineage
+        self.models = cut_lineage(self.models)
+        self.slot_stats = cut_lineage(self.slot_stats)
+        self.quality = fit_quality(self.slot_stats, self.models, self.keys)
+        return self
 
     def regular(self) -> DataFrame:
         """Series whose training R² is strictly above the acceptance limit (NULL fails)."""
