@@ -29,7 +29,8 @@ def split_digest(hash_key="tag_id", time_col="epoch_s", seed: int = DEFAULT.spli
 
 def _with_bucket(df: DataFrame, hash_key: str, time_col: str, seed: int, digits: int) -> DataFrame:
     return (df.withColumn("_h", split_digest(hash_key, time_col, seed))
-              .withColumn("_b", F.conv(F.substring("_h", 1, digits), 16, 10).cast("int")))
+              .withColumn("_b", F.coalesce(F.conv(F.substring("_h", 1, digits), 16, 10).cast("int"),
+                                           F.lit(0))))
 
 
 def _n_test(n: Column, share: Fraction) -> Column:
@@ -77,5 +78,7 @@ def split_points(points: DataFrame, keys=("tag_id",), time_col: str = "epoch_s",
                  hash_key: str = "tag_id", seed: int = DEFAULT.split_seed,
                  share: Fraction = DEFAULT.test_share, digits: int = 4) -> DataFrame:
     """Split points that are already unique per series and time (e.g. aligned channels)."""
+    # (The bucket is never NULL, so the rank and count branches stay identical and Spark
+    # reuses one shuffle of the points for both.)
     keys = list(keys)
     return _rank(_with_bucket(points, hash_key, time_col, seed, digits), keys, time_col, share)
