@@ -68,9 +68,12 @@ def split_readings(readings: DataFrame, keys=("tag_id",), time_col: str = "epoch
     """
     keys = list(keys)
     df = readings.filter(is_usable("value")).select(*keys, time_col, "value")
-    df = _with_bucket(df, hash_key, time_col, seed, digits).repartition(*keys, "_b")
-    points = (df.groupBy(*keys, "_b", "_h", time_col)
-              .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n")))
+    # Only the small bucket number travels through the shuffle; the 32-character digest is
+    # recomputed on the far side, where the rank needs it.
+    df = _with_bucket(df, hash_key, time_col, seed, digits).drop("_h").repartition(*keys, "_b")
+    points = (df.groupBy(*keys, "_b", time_col)
+              .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n"))
+              .withColumn("_h", split_digest(hash_key, time_col, seed)))
     return _rank(points, keys, time_col, share)
 
 

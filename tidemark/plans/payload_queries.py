@@ -24,7 +24,9 @@ def payload_ingest(spark: SparkSession, base: str, cfg=DEFAULT, out_dir: str | N
     p = pl.distinct_payloads(read_table(spark, base, "payloads"))
     pl.quarantine(p).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     decoded = pl.decode(p).filter(F.col("tag_id").isNotNull() & F.col("epoch_s").isNotNull())
-    (pl.latest_fetch(decoded).repartition("tag_id")
+    # Range partitioning on the key samples it, so a tag with most of the rows is spread
+    # over several evenly sized, sorted files instead of one writer task.
+    (pl.latest_fetch(decoded).repartitionByRange("tag_id", "epoch_s")
      .sortWithinPartitions("tag_id", "epoch_s")
      .write.mode("overwrite").parquet(f"{out_dir}/readings"))
     return spark.read.parquet(f"{out_dir}/readings")
