@@ -223,10 +223,19 @@ class SeriesModel:
     All members are lazy DataFrames over one plan, so shared exchanges are reused.
     """
 
-    def __init__(self, split: DataFrame, keys=("tag_id",), epoch_col: str = "epoch_s", cfg=DEFAULT):
+    def __init__(self, split: DataFrame, keys=("tag_id",), epoch_col: str = "epoch_s", cfg=DEFAULT,
+                 materialize: bool = True):
         self.keys = list(keys)
         self.cfg = cfg
         eligible = split.filter(F.col("n_points") >= cfg.min_points)
+        if materialize:
+            # The split points feed the Gram aggregation, the scoring pass and the slot sums,
+            # each with its own column pruning, so no single shuffle can be shared between
+            # them. Writing the points once to the shared checkpoint folder makes the raw
+            # history be read and shuffled once, and bounds recomputation after a lost
+            # executor.
+            from ..session import cut_lineage
+            eligible = cut_lineage(eligible)
         self.split = eligible
         self.models = fit_models(eligible, self.keys, epoch_col, cfg)
         self.scored = score_points(eligible, self.models, self.keys, epoch_col, cfg)

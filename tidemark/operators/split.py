@@ -63,16 +63,15 @@ def split_readings(readings: DataFrame, keys=("tag_id",), time_col: str = "epoch
 
     Usable values of one series and time are averaged into a point. Rows are hash-partitioned
     on ``(series, bucket)`` before the averaging, so that the bucket rank reuses the
-    partitioning. Output: keys, time, value, n (rows averaged), rank, n_points, center (the
-    series mean, used to centre sums), is_train.
+    partitioning. Output: keys, time, value, rank, n_points, center (the series mean, used to
+    centre sums), is_train. The rank and bucket-count branches read the same shuffle.
     """
     keys = list(keys)
     df = readings.filter(is_usable("value")).select(*keys, time_col, "value")
     # Only the small bucket number travels through the shuffle; the 32-character digest is
     # recomputed on the far side, where the rank needs it.
     df = _with_bucket(df, hash_key, time_col, seed, digits).drop("_h").repartition(*keys, "_b")
-    points = (df.groupBy(*keys, "_b", time_col)
-              .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n"))
+    points = (df.groupBy(*keys, "_b", time_col).agg(F.avg("value").alias("value"))
               .withColumn("_h", split_digest(hash_key, time_col, seed)))
     return _rank(points, keys, time_col, share)
 
