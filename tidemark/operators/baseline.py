@@ -161,17 +161,26 @@ def fitted_value(coef: str = "coef", intercept: str = "intercept") -> Column:
             + F.element_at(c, F.col("weekday") + WEEKDAY_BASE + 1))
 
 
+# A model row is the series keys, two numbers and 135 coefficients (about 1.2 KB), so this
+# bound keeps a broadcast model table under about 60 MB.
+MAX_BROADCAST_MODELS = 50_000
+
+
 def score_points(split: DataFrame, models: DataFrame, keys=("tag_id",), epoch_col: str = "epoch_s",
-                 cfg=DEFAULT) -> DataFrame:
+                 cfg=DEFAULT, n_models: int | None = None) -> DataFrame:
     """Adds calendar columns and ``fitted`` to every point of a series that has a model.
 
-    The model table has one small row per series; adaptive execution broadcasts it when its
-    measured size is under the broadcast threshold and otherwise falls back to a shuffled
-    join with skew splitting.
+    With a known model count under ``MAX_BROADCAST_MODELS`` the one-row-per-series model table
+    is broadcast, so the points are scored where they lie. Otherwise (or when the count is not
+    known) the join is left to Spark: a shuffled join whose skewed partitions adaptive
+    execution splits, or a broadcast if the measured size turns out small.
     """
     keys = list(keys)
     pts = with_calendar(split, epoch_col, cfg.utc_offset_s)
-    return (pts.join(models.select(*keys, "intercept", "coef"), keys)
+    m = models.select(*keys, "intercept", "coef")
+    if n_models is not None and n_models <= MAX_BROADCAST_MODELS:
+        m = F.broadcast(m)
+    return (pts.join(m, keys)
             .withColumn("fitted", fitted_value())
             .drop("coef"))
 
@@ -188,13 +197,13 @@ def slot_statistics(scored: DataFrame, keys=("tag_id",), epoch_col: str = "epoch
     yc = y - F.col("center")
     slots = scored.withColumns({"Time": time_of_day(epoch_col, offset_s),
                                 "WeekDay": F.col("weekday")})
-    return slots.groupBy(*keys, "is_train", "WeekDay", "Time").agg(
+    return slots.groupBy(*keys, "intercept", "is_train", "WeekDay", "Time").agg(
         F.count(F.lit(1)).alias("n"), F.sum(y).alias("sum_y"), F.sum(f).alias("sum_f"),
         F.sum((y - f) * (y - f)).alias("sse"), F.sum(yc).alias("s1"), F.sum(yc * yc).alias("s2"),
         F.min(y).alias("lo"), F.max(y).alias("hi"))
 
 
-def fit_quality(stats: DataFrame, models: DataFrame, keys=("tag_id",)) -> DataFrame:
+def fit_quality(stats: DataFrame, keys=("tag_id",)) -> DataFrame:
     """Training and test R² per series (each set on its own mean), with set sizes."""
     keys = list(keys)
     aggs = []
@@ -207,20 +216,20 @@ def fit_quality(stats: DataFrame, models: DataFrame, keys=("tag_id",)) -> DataFr
             F.min(F.when(cond, F.col("lo"))).alias(f"_lo_{name}"),
             F.max(F.when(cond, F.col("hi"))).alias(f"_hi_{name}"),
         ]
-    df = stats.groupBy(*keys).agg(*aggs)
+    df = stats.groupBy(*keys, "intercept").agg(*aggs)
     for name in ("train", "test"):
         n = F.col(f"n_{name}")
         sst = F.col(f"_s2_{name}") - F.col(f"_s1_{name}") * F.col(f"_s1_{name}") / n
         df = df.withColumn(f"r2_{name}", r2_from_sums(
             n, F.col(f"_sse_{name}"), sst, F.col(f"_lo_{name}") == F.col(f"_hi_{name}")))
-    df = df.join(models.select(*keys, "intercept"), keys)
     return df.select(*keys, "n_train", "n_test", "intercept", "r2_train", "r2_test")
 
 
 class SeriesModel:
     """The fitted baseline of a set of series: split points, models, scores and fit quality.
 
-    All members are lazy DataFrames over one plan, so shared exchanges are reused.
+    The split points and the model table are materialised in the shared checkpoint folder;
+    scores, slot sums and fit quality are lazy DataFrames over them.
     """
 
     def __init__(self, split: DataFrame, keys=("tag_id",), epoch_col: str = "epoch_s", cfg=DEFAULT,
@@ -237,18 +246,21 @@ class SeriesModel:
             from ..session import cut_lineage
             eligible = cut_lineage(eligible)
         self.split = eligible
-        self.models = fit_models(eligible, self.keys, epoch_col, cfg)
-        self.scored = score_points(eligible, self.models, self.keys, epoch_col, cfg)
+        # The model table is small (one row per series): checkpoint it so the grouped solve
+        # runs once, and so its row count proves its size before it is broadcast.
+        from ..session import cut_lineage
+        self.models = cut_lineage(fit_models(eligible, self.keys, epoch_col, cfg))
+        n_models = self.models.count()
+        self.scored = score_points(eligible, self.models, self.keys, epoch_col, cfg, n_models)
         self.slot_stats = slot_statistics(self.scored, self.keys, epoch_col, cfg.utc_offset_s)
-        self.quality = fit_quality(self.slot_stats, self.models, self.keys)
+        self.quality = fit_quality(self.slot_stats, self.keys)
 
     def cut(self) -> "SeriesModel":
-        """Materialise the small model and slot tables in the shared checkpoint folder, so
-        later stages (quality, both curves, writes) restart from them after a lost executor."""
+        """Materialise the slot table in the shared checkpoint folder, so later stages
+        (quality, both curves, writes) restart from it after a lost executor."""
         from ..session import cut_lineage
-        self.models = cut_lineage(self.models)
         self.slot_stats = cut_lineage(self.slot_stats)
-        self.quality = fit_quality(self.slot_stats, self.models, self.keys)
+        self.quality = fit_quality(self.slot_stats, self.keys)
         return self
 
     def regular(self) -> DataFrame:
