@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT
 from ..functions.scoring import is_usable
 from ..operators import catalog as cat
+from ..operators.joins import bounded_broadcast
 from ..session import cut_lineage
 from ..sources.tables import read_table
 
@@ -78,7 +79,7 @@ def skipped_jobs(spark: SparkSession, base: str, cfg=DEFAULT) -> DataFrame:
     jt = windows.filter("valid").join(typed.select("customer_id", "tag_id"), "customer_id")
     with_tags = jt.select(*JOB_KEYS).distinct().withColumn("_has_tags", F.lit(True))
     readings = _t(spark, base, "readings").filter(is_usable("value")).select("tag_id", "epoch_s")
-    with_readings = (readings.join(jt.select(*JOB_KEYS, "tag_id", "start_s", "end_s"), "tag_id")
+    with_readings = (readings.join(bounded_broadcast(jt.select(*JOB_KEYS, "tag_id", "start_s", "end_s")), "tag_id")
                      .filter((F.col("epoch_s") >= F.col("start_s")) & (F.col("epoch_s") < F.col("end_s")))
                      .select(*JOB_KEYS).distinct().withColumn("_has_readings", F.lit(True)))
     reason = (F.when(F.col("customer_id").isNull(), "unknown_building")
@@ -302,7 +303,7 @@ def window_readings(spark: SparkSession, base: str, cfg=DEFAULT) -> DataFrame:
                          _t(spark, base, "device_tags"), _t(spark, base, "tags"), cfg)
     jt = jc.select(*JOB_KEYS, "tag_id", "start_s", "end_s").distinct()
     r = _t(spark, base, "readings").filter(is_usable("value")).select("tag_id", "epoch_s")
-    inside = (r.join(jt, "tag_id")
+    inside = (r.join(bounded_broadcast(jt), "tag_id")
               .filter((F.col("epoch_s") >= F.col("start_s")) & (F.col("epoch_s") < F.col("end_s"))))
     agg = inside.groupBy(*JOB_KEYS, "tag_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("epoch_s").alias("n_epochs"),

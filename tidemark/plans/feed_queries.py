@@ -15,6 +15,7 @@ from ..functions.scoring import is_usable, nan_to_null
 from ..operators import catalog as cat
 from ..operators.readings import series_points, usable_readings
 from ..operators.series import exact_percentiles, previous_in_series
+from ..operators.joins import bounded_broadcast
 from ..session import run_dir
 from ..sources.tables import read_table
 
@@ -52,6 +53,7 @@ def complete_readings(spark: SparkSession, base: str, cfg=DEFAULT) -> DataFrame:
     """Usable readings of named type-2 catalog tags, one averaged row per tag and time."""
     catalog = cat.typed_catalog(read_table(spark, base, "device_tags"),
                                 read_table(spark, base, "tags"), cfg, named_only=True)
+    catalog = bounded_broadcast(catalog)
     r = _readings(spark, base).join(catalog.select("tag_id"), "tag_id", "left_semi")
     pts = series_points(r, ["tag_id"])
     return pts.join(catalog, "tag_id").select(
@@ -318,7 +320,7 @@ def approx_distinct_epochs(spark: SparkSession, base: str, cfg=DEFAULT) -> DataF
     """Per device, exact usable row count and a HyperLogLog estimate of distinct times."""
     dev = read_table(spark, base, "device_tags").select("device_id", "tag_id").distinct()
     r = usable_readings(_readings(spark, base)).select("tag_id", "epoch_s")
-    return (r.join(dev, "tag_id")
+    return (r.join(bounded_broadcast(dev), "tag_id")
             .groupBy("device_id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.approx_count_distinct("epoch_s", 0.01).alias("n_epochs_est")))
