@@ -32,11 +32,11 @@ def calendar(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def split(pts: pd.DataFrame, seed: int = 42) -> pd.DataFrame:
+def split(pts: pd.DataFrame, seed: int = 42, keys=("tag_id",)) -> pd.DataFrame:
     out = []
-    for tag, g in pts.groupby("tag_id"):
+    for _, g in pts.groupby(list(keys)):
         g = g.copy()
-        g["_h"] = [hashlib.md5(f"{seed}:{tag}:{e}".encode()).hexdigest() for e in g["epoch_s"]]
+        g["_h"] = [hashlib.md5(f"{seed}:{t}:{e}".encode()).hexdigest() for t, e in zip(g["tag_id"], g["epoch_s"])]
         g = g.sort_values(["_h", "epoch_s"])
         n = len(g)
         g["rank"] = np.arange(1, n + 1)
@@ -56,9 +56,15 @@ def _r2(y, f):
 
 def fit(readings: pd.DataFrame):
     """Returns (models, predictions) for every tag with at least two points."""
-    pts = calendar(split(points(readings)))
+    return fit_points(points(readings), ["tag_id"])
+
+
+def fit_points(pts: pd.DataFrame, keys):
+    """Dense least squares per series of unique (keys, epoch_s, value) points."""
+    keys = list(keys)
+    pts = calendar(split(pts, keys=keys))
     models, preds = [], []
-    for tag, g in pts.groupby("tag_id"):
+    for key, g in pts.groupby(keys):
         if len(g) < 2:
             continue
         cols = [g["workday"].to_numpy(float)]
@@ -77,15 +83,58 @@ def fit(readings: pd.DataFrame):
             beta = np.linalg.lstsq(Xt - mu, yt - ym, rcond=1e-10)[0]
             intercept = float(ym - mu @ beta)
         fitted = intercept + X @ beta
-        models.append({"tag_id": tag, "n_train": int(tr.sum()), "n_test": int((~tr).sum()),
-                       "intercept": intercept, "r2_train": _r2(yt, fitted[tr]),
-                       "r2_test": _r2(y[~tr], fitted[~tr])})
-        p = g[["tag_id", "epoch_s", "value", "is_train", "Time", "weekday"]].copy()
+        row = dict(zip(keys, key if isinstance(key, tuple) else (key,)))
+        row.update({"n_train": int(tr.sum()), "n_test": int((~tr).sum()),
+                    "intercept": intercept, "r2_train": _r2(yt, fitted[tr]),
+                    "r2_test": _r2(y[~tr], fitted[~tr])})
+        models.append(row)
+        p = g[[*keys, "epoch_s", "value", "is_train", "Time", "weekday"]].copy()
         p["fitted"] = fitted
         preds.append(p)
     return pd.DataFrame(models), pd.concat(preds, ignore_index=True)
 
 
+def channel(name: str) -> str:
+    import re
+    s = re.sub(r"[\x21\x23-\x7E！]", "", name)
+    s = s.replace("（", " ").replace("）", " ").replace("，", " ")
+    return s.strip()
+
+
+def job_points(base: str) -> pd.DataFrame:
+    """Aligned, masked, gated points per (job, device, tag), straight from the definitions."""
+    rd = lambda t: pd.read_parquet(f"{base}/{t}.parquet")
+    jobs, hier, dt, tags, r = rd("jobs"), rd("hierarchy"), rd("device_tags"), rd("tags"), rd("readings")
+    jobs = jobs.drop_duplicates()
+    jobs = jobs.merge(hier[["id", "customer_id"]].rename(columns={"id": "building_id"}), on="building_id")
+    day0 = pd.Timestamp("1970-01-01")
+    jobs["start_s"] = [(pd.Timestamp(d) - day0).days * 86400 - OFFSET_S for d in jobs["create_time"]]
+    jobs["end_s"] = [(pd.Timestamp(d) - day0).days * 86400 - OFFSET_S for d in jobs["trigger_time"]]
+    jobs = jobs[jobs["start_s"] < jobs["end_s"]]
+    typed = set(tags.loc[tags["type"] == 2, "id"])
+    cat = dt[dt["name"].notna() & dt["tag_id"].isin(typed)].drop_duplicates()
+    cat = cat.assign(channel=[channel(n) for n in cat["name"]])
+    jt = jobs.merge(cat, on="customer_id")
+    r = r[r["value"].notna() & ~np.isnan(r["value"].astype(float))]
+    x = jt.merge(r, on="tag_id")
+    x = x[(x["epoch_s"] >= x["start_s"]) & (x["epoch_s"] < x["end_s"])]
+    jk = ["building_id", "create_time", "trigger_time", "device_id"]
+    out = []
+    for key, g in x.groupby(jk):
+        cells = g.groupby(["epoch_s", "channel"])["value"].mean().unstack("channel").fillna(0.0)
+        if len(cells) <= 100:
+            continue
+        if "负载率" in cells.columns:
+            low = cells["负载率"] < 15
+            for c in ("三相电流不平衡", "系统电流谐波", "电流谐波"):
+                if c in cells.columns:
+                    cells.loc[low, c] = np.nan
+        for tag, ch in g[["tag_id", "channel"]].drop_duplicates().itertuples(index=False):
+            s = cells[ch].dropna()
+            out.append(pd.DataFrame({**dict(zip(jk, key)), "tag_id": tag, "epoch_s": s.index, "value": s.to_numpy()}))
+    return pd.concat(out, ignore_index=True)
+
+
 def curve(preds: pd.DataFrame, models: pd.DataFrame, weekly: bool) -> pd.DataFrame:
     reg = models[models["r2_train"].notna() & (models["r2_train"].astype(float) > 0.5)]
     p = preds[preds["tag_id"].isin(reg["tag_id"])]

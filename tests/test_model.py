@@ -93,3 +93,33 @@ def test_split_is_order_and_partition_independent(spark, data_dir):
     b = (split_readings(r.select("tag_id", "epoch_s", "value")).select("tag_id", "epoch_s", "rank", "is_train")
          .toPandas().sort_values(["tag_id", "epoch_s"]).reset_index(drop=True))
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_regular_tag_job_matches_brute_force(spark, data_dir, folder):
+    from tidemark.plans import jobs
+    base = f"{data_dir}/{folder}"
+    keys = ["building_id", "create_time", "trigger_time", "device_id", "tag_id"]
+    want_models, _ = brute.fit_points(brute.job_points(base), keys)
+    want = want_models[want_models["r2_train"].notna() & (want_models["r2_train"].astype(float) > 0.5)].copy()
+    got = jobs.regular_tag_job(spark, base).toPandas()
+    for df in (want, got):
+        df["create_time"] = pd.to_datetime(df["create_time"]).dt.date
+        df["trigger_time"] = pd.to_datetime(df["trigger_time"]).dt.date
+    j = want.merge(got, on=keys, suffixes=("_w", "_g"))
+    assert len(want) > 0 and len(j) == len(want) == len(got)
+    for c in ["n_train", "n_test", "r2_train", "r2_test"]:
+        for a, b in zip(j[c + "_g"], j[c + "_w"]):
+            assert _close(a, b), (c, a, b)
+
+
+def test_split_ranks_across_many_buckets(spark, data_dir, monkeypatch):
+    from tidemark.operators import split as split_mod
+    monkeypatch.setattr(split_mod, "BUCKET_POINTS", 7)  # forces up to 16**4 buckets per tag
+    base = f"{data_dir}/sf0.001"
+    readings = pd.read_parquet(f"{base}/readings.parquet")
+    want = brute.split(brute.points(readings))[["tag_id", "epoch_s", "rank", "is_train"]]
+    got = tm.train_test_split(spark, base).toPandas()
+    j = want.merge(got, on=["tag_id", "epoch_s"], suffixes=("_w", "_g"))
+    assert len(j) == len(want) == len(got)
+    assert (j["rank_w"] == j["rank_g"]).all() and (j["is_train_w"] == j["is_train_g"]).all()

@@ -7,8 +7,9 @@ reproduced by any engine that has MD5.
 A plain ``row_number()`` over the series would sort a whole series in one task, and a single
 sensor may hold a large share of all rows. Instead the digest's leading hex digits form a
 bucket: points are ranked inside ``(series, bucket)`` partitions, and a per-bucket count table
-(at most ``16**digits`` rows per series) supplies each bucket's offset. Every task sorts about
-``n / 16**digits`` points of a series, whatever the series' size.
+supplies each bucket's offset. The number of digits grows with the series, so a bucket holds
+at most about ``BUCKET_POINTS`` points and the count table stays tiny (one row per bucket):
+an ordinary series is one bucket, a series of a trillion points is 16**6 buckets.
 """
 
 from __future__ import annotations
@@ -27,12 +28,34 @@ def split_digest(hash_key="tag_id", time_col="epoch_s", seed: int = DEFAULT.spli
                              F.col(time_col).cast("string")))
 
 
-def _with_bucket(df: DataFrame, hash_key: str, time_col: str, seed: int, digits: int) -> DataFrame:
+# A bucket should hold at most this many points of a series; the number of leading hex digits
+# used as the bucket grows with the series (16**digits buckets), up to MAX_DIGITS.
+BUCKET_POINTS = 50_000
+MAX_DIGITS = 6
+
+
+def bucket_digits(n: Column) -> Column:
+    """Fewest hex digits that keep ``n`` points of a series under BUCKET_POINTS per bucket."""
+    expr = F.lit(MAX_DIGITS)
+    for d in range(MAX_DIGITS - 1, -1, -1):
+        expr = F.when(n <= BUCKET_POINTS * 16 ** d, F.lit(d)).otherwise(expr)
+    return expr
+
+
+def _with_bucket(df: DataFrame, hash_key: str, time_col: str, seed: int, digits) -> DataFrame:
+    """Adds the digest ``_h`` and its bucket ``_b`` (``digits`` is an int or a column)."""
+    n = F.lit(digits) if isinstance(digits, int) else digits
     return (df.withColumn("_h", split_digest(hash_key, time_col, seed))
-              .withColumn("_b", F.coalesce(F.conv(F.substring("_h", 1, digits), 16, 10).cast("int"),
+              .withColumn("_b", F.coalesce(F.conv(F.substr(F.col("_h"), F.lit(1), n), 16, 10).cast("int"),
                                            F.lit(0))))
 
 
+def _series_sizes(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per series and the bucket width that follows from it (one small row per series)."""
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+            .select(*keys, bucket_digits(F.col("_rows")).alias("_d")))
+
+
 def _n_test(n: Column, share: Fraction) -> Column:
     # ceil(share * n) in exact integer arithmetic.
     return ((n * share.numerator + (share.denominator - 1)) / share.denominator).cast("bigint")
@@ -58,19 +81,21 @@ def _rank(points: DataFrame, keys: list[str], time_col: str, share: Fraction) ->
 
 def split_readings(readings: DataFrame, keys=("tag_id",), time_col: str = "epoch_s",
                    hash_key: str = "tag_id", seed: int = DEFAULT.split_seed,
-                   share: Fraction = DEFAULT.test_share, digits: int = 4) -> DataFrame:
+                   share: Fraction = DEFAULT.test_share) -> DataFrame:
     """Raw readings -> split points, with one shuffle of the readings.
 
     Usable values of one series and time are averaged into a point. Rows are hash-partitioned
     on ``(series, bucket)`` before the averaging, so that the bucket rank reuses the
-    partitioning. Output: keys, time, value, rank, n_points, center (the series mean, used to
+    partitioning. The bucket width follows each series' row count (a small aggregation joined
+    back by key). Output: keys, time, value, rank, n_points, center (the series mean, used to
     centre sums), is_train. The rank and bucket-count branches read the same shuffle.
     """
     keys = list(keys)
     df = readings.filter(is_usable("value")).select(*keys, time_col, "value")
+    df = df.join(_series_sizes(df, keys), keys)
     # Only the small bucket number travels through the shuffle; the 32-character digest is
     # recomputed on the far side, where the rank needs it.
-    df = _with_bucket(df, hash_key, time_col, seed, digits).drop("_h").repartition(*keys, "_b")
+    df = _with_bucket(df, hash_key, time_col, seed, F.col("_d")).drop("_h", "_d").repartition(*keys, "_b")
     points = (df.groupBy(*keys, "_b", time_col).agg(F.avg("value").alias("value"))
               .withColumn("_h", split_digest(hash_key, time_col, seed)))
     return _rank(points, keys, time_col, share)
@@ -78,9 +103,10 @@ def split_readings(readings: DataFrame, keys=("tag_id",), time_col: str = "epoch
 
 def split_points(points: DataFrame, keys=("tag_id",), time_col: str = "epoch_s",
                  hash_key: str = "tag_id", seed: int = DEFAULT.split_seed,
-                 share: Fraction = DEFAULT.test_share, digits: int = 4) -> DataFrame:
+                 share: Fraction = DEFAULT.test_share) -> DataFrame:
     """Split points that are already unique per series and time (e.g. aligned channels)."""
     # (The bucket is never NULL, so the rank and count branches stay identical and Spark
     # reuses one shuffle of the points for both.)
     keys = list(keys)
-    return _rank(_with_bucket(points, hash_key, time_col, seed, digits), keys, time_col, share)
+    sized = points.join(_series_sizes(points, keys), keys)
+    return _rank(_with_bucket(sized, hash_key, time_col, seed, F.col("_d")).drop("_d"), keys, time_col, share)
