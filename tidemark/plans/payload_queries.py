@@ -21,7 +21,7 @@ def payload_ingest(spark: SparkSession, base: str, cfg=DEFAULT, out_dir: str | N
     decoded table read back.
     """
     out_dir = out_dir or run_dir(spark, "payload_ingest")
-    p = pl.distinct_payloads(read_table(spark, base, "payloads"))
+    p = read_table(spark, base, "payloads")
     pl.quarantine(p).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     decoded = pl.decode(p).filter(F.col("tag_id").isNotNull() & F.col("epoch_s").isNotNull())
     # Range partitioning on the key samples it, so a tag with most of the rows is spread
@@ -49,7 +49,7 @@ def unified_readings(spark: SparkSession, base: str, cfg=DEFAULT) -> DataFrame:
     """One value per tag and time: landed readings first, else the latest fetch with a value."""
     landed = series_points(read_table(spark, base, "readings")).select(
         "tag_id", "epoch_s", F.col("value").alias("_r"))
-    p = pl.distinct_payloads(read_table(spark, base, "payloads"))
+    p = read_table(spark, base, "payloads")
     fetched = pl.latest_fetch(pl.decode(p).filter(F.col("tag_id").isNotNull() & F.col("epoch_s").isNotNull()),
                               with_value_only=True).select("tag_id", "epoch_s", F.col("value").alias("_p"))
     return (landed.join(fetched, ["tag_id", "epoch_s"], "full_outer")
@@ -83,11 +83,11 @@ def refetched_ranges(spark: SparkSession, base: str, cfg=DEFAULT) -> DataFrame:
 
     A range join: each payload is replicated into the fixed-width time buckets its range
     covers, pairs are matched on (tag, bucket), and a pair is kept only in the bucket where
-    its intersection starts, so no tag's payloads are paired wholesale.
+    its intersection starts, so no tag's payloads are paired wholesale. Bodies are compared by
+    their MD5 digests, so no body is shuffled.
     """
     w = OVERLAP_BUCKET_S
-    p = pl.distinct_payloads(read_table(spark, base, "payloads")).select(
-        "request_id", "tag_id", "start_s", "end_s", "fetched_at", "body")
+    p = pl.payload_headers(read_table(spark, base, "payloads"))
     p = p.filter(F.col("end_s") > F.col("start_s"))
     b = p.withColumn("_bk", F.explode(F.sequence(F.floor(F.col("start_s") / w).cast("bigint"),
                                                  F.floor((F.col("end_s") - 1) / w).cast("bigint"))))
@@ -100,7 +100,7 @@ def refetched_ranges(spark: SparkSession, base: str, cfg=DEFAULT) -> DataFrame:
     return pairs.select(
         F.col("a.tag_id").alias("tag_id"), F.col("a.request_id").alias("earlier_request"),
         F.col("c.request_id").alias("later_request"), (hi - lo).alias("overlap_s"),
-        F.coalesce(F.col("a.body") == F.col("c.body"), F.lit(False)).alias("same_body"))
+        F.coalesce(F.col("a.body_md5") == F.col("c.body_md5"), F.lit(False)).alias("same_body"))
 
 
 REFETCHED_RANGES_SQL = """
