@@ -7,7 +7,6 @@ as views under their own names; the tests compare the Spark plan with it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT
