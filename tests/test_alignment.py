@@ -73,3 +73,17 @@ def test_threshold_scope(spark):
              for r in grade(prof, ["tag_id"], scope_keys=["device_id"]).collect()}
     assert own[(2, "c")] == 0           # graded with its own thresholds
     assert first[(2, "c")] == 2         # graded with tag 1's much lower thresholds
+
+
+def test_pivot_and_unpivot_round_trip(spark):
+    cat = spark.createDataFrame([(1, 10, "x"), (1, 11, "y"), (1, 12, "z")], "device_id long, tag_id long, channel string")
+    rows = [(10, 0, 1.0), (10, 0, 3.0), (10, 900, 2.0), (11, 0, 5.0), (12, 1800, 7.0)]
+    tagged = align.tagged_readings(spark.createDataFrame(rows, "tag_id long, epoch_s long, value double"), cat)
+    wide = align.pivot_channels(tagged, ["x", "y"])
+    got = {(r["epoch_s"], r["x"], r["y"]) for r in wide.collect()}
+    assert got == {(0, 2.0, 5.0), (900, 2.0, 0.0), (1800, 0.0, 0.0)}
+    long = align.unpivot_channels(wide, ["device_id", "epoch_s"], ["x", "y"])
+    assert {(r["epoch_s"], r["channel"], r["value"]) for r in long.collect()} == {
+        (0, "x", 2.0), (0, "y", 5.0), (900, "x", 2.0), (900, "y", 0.0), (1800, "x", 0.0), (1800, "y", 0.0)}
+    kept = align.pivot_channels(tagged, ["x", "y"], fill=None)
+    assert {(r["epoch_s"], r["y"]) for r in kept.collect()} == {(0, 5.0), (900, None), (1800, None)}
