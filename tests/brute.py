@@ -135,14 +135,15 @@ def job_points(base: str) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-def curve(preds: pd.DataFrame, models: pd.DataFrame, weekly: bool) -> pd.DataFrame:
+def curve(preds: pd.DataFrame, models: pd.DataFrame, weekly: bool, keys=("tag_id",)) -> pd.DataFrame:
+    keys = list(keys)
     reg = models[models["r2_train"].notna() & (models["r2_train"].astype(float) > 0.5)]
-    p = preds[preds["tag_id"].isin(reg["tag_id"])]
-    slots = ["tag_id", "weekday", "Time"] if weekly else ["tag_id", "Time"]
+    p = preds.merge(reg[keys], on=keys)
+    slots = [*keys, "weekday", "Time"] if weekly else [*keys, "Time"]
     prof = p.groupby(slots, as_index=False).agg(Value=("value", "mean"), FittedValue=("fitted", "mean"))
     prof["ResidualValue"] = (prof["Value"] - prof["FittedValue"]).abs()
     out = []
-    for tag, g in prof.groupby("tag_id"):
+    for _, g in prof.groupby(keys):
         g = g.copy()
         g["Threhold1"] = np.percentile(g["ResidualValue"], 75)
         g["Threhold2"] = np.percentile(g["ResidualValue"], 90)
@@ -150,5 +151,5 @@ def curve(preds: pd.DataFrame, models: pd.DataFrame, weekly: bool) -> pd.DataFra
                           + (g["ResidualValue"] >= g["Threhold2"]).astype(int))
         out.append(g)
     res = pd.concat(out, ignore_index=True).merge(
-        reg[["tag_id", "r2_train"]].rename(columns={"r2_train": "FittedGoodness"}), on="tag_id")
+        reg[[*keys, "r2_train"]].rename(columns={"r2_train": "FittedGoodness"}), on=keys)
     return res.rename(columns={"tag_id": "TagId", "weekday": "WeekDay"})
