@@ -125,12 +125,13 @@ def test_split_ranks_across_many_buckets(spark, data_dir, monkeypatch):
     assert (j["rank_w"] == j["rank_g"]).all() and (j["is_train_w"] == j["is_train_g"]).all()
 
 
-def test_daily_risk_job_matches_brute_force(spark, data_dir):
+@pytest.mark.parametrize("weekly", [False, True])
+def test_risk_jobs_match_brute_force(spark, data_dir, weekly):
     from tidemark.plans import jobs
     base = f"{data_dir}/sf0.001"
     keys = ["building_id", "create_time", "trigger_time", "device_id", "tag_id"]
     models, preds = brute.fit_points(brute.job_points(base), keys)
-    want = brute.curve(preds, models, False, keys)
+    want = brute.curve(preds, models, weekly, keys)
     # One job per building and trigger date is published: the one with the earliest start.
     want["create_time"] = pd.to_datetime(want["create_time"])
     first = want.groupby(["building_id", "trigger_time"])["create_time"].transform("min")
@@ -138,11 +139,14 @@ def test_daily_risk_job_matches_brute_force(spark, data_dir):
     want = want.assign(BuildingId=want["building_id"].astype(str),
                        TriggerTime=pd.to_datetime(want["trigger_time"]).dt.strftime("%Y-%m-%d"),
                        DeviceId=want["device_id"])
-    got = jobs.building_daily_risk_job(spark, base).toPandas()
-    on = ["BuildingId", "TriggerTime", "DeviceId", "TagId", "Time"]
+    got = (jobs.building_weekly_risk_job if weekly else jobs.building_daily_risk_job)(spark, base).toPandas()
+    on = ["BuildingId", "TriggerTime", "DeviceId", "TagId", "Time"] + (["WeekDay"] if weekly else [])
     j = want.merge(got, on=on, suffixes=("_w", "_g"))
     assert len(want) > 0 and len(j) == len(want) == len(got)
     for c in ["Value", "FittedValue", "ResidualValue", "Threhold1", "Threhold2", "FittedGoodness"]:
         assert np.allclose(j[c + "_w"], j[c + "_g"], atol=1e-7), c
     assert (j["RiskIndex_w"] == j["RiskIndex_g"]).all()
-    assert got["WeekDay"].isna().all() and (got["curve"] == "daily").all()
+    if weekly:
+        assert (got["curve"] == "weekly").all()
+    else:
+        assert got["WeekDay"].isna().all() and (got["curve"] == "daily").all()
