@@ -101,10 +101,54 @@ def channel(name: str) -> str:
     return s.strip()
 
 
-def job_points(base: str) -> pd.DataFrame:
+def _value(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    try:
+        return float(v) if isinstance(v, str) and v.strip() else None
+    except ValueError:
+        return None
+
+
+def history_with_payloads(base: str, lo: int, hi: int) -> pd.DataFrame:
+    """Usable landed rows in [lo, hi), plus, for (tag, time) keys without one, the value of the
+    latest fetch that has a value, from responses whose requested range meets [lo, hi)."""
+    import json
+    r = pd.read_parquet(f"{base}/readings.parquet")
+    r = r[r["value"].notna() & ~np.isnan(r["value"].astype(float)) & (r["epoch_s"] >= lo) & (r["epoch_s"] < hi)]
+    p = pd.read_parquet(f"{base}/payloads.parquet")
+    p = p[(p["end_s"] > lo) & (p["start_s"] < hi)]
+    best = {}
+    for row in p.itertuples(index=False):
+        try:
+            arr = json.loads(row.body) if row.body is not None else None
+        except ValueError:
+            arr = None
+        if not isinstance(arr, list):
+            continue
+        for pos, e in enumerate(arr):
+            if not isinstance(e, dict) or e.get("TagId") is None or e.get("Time") is None:
+                continue
+            v = _value(e.get("Value"))
+            t = int(e["Time"])
+            if v is None or not (lo <= t < hi):
+                continue
+            key, rank = (int(e["TagId"]), t), (pd.Timestamp(row.fetched_at), int(row.request_id), pos)
+            if key not in best or rank > best[key][0]:
+                best[key] = (rank, v)
+    landed = set(zip(r["tag_id"], r["epoch_s"]))
+    extra = [(k[0], k[1], v) for k, (_, v) in best.items() if k not in landed]
+    extra = pd.DataFrame(extra, columns=["tag_id", "epoch_s", "value"])
+    return pd.concat([r[["tag_id", "epoch_s", "value"]], extra], ignore_index=True)
+
+
+def job_points(base: str, readings: pd.DataFrame | None = None) -> pd.DataFrame:
     """Aligned, masked, gated points per (job, device, tag), straight from the definitions."""
     rd = lambda t: pd.read_parquet(f"{base}/{t}.parquet")
-    jobs, hier, dt, tags, r = rd("jobs"), rd("hierarchy"), rd("device_tags"), rd("tags"), rd("readings")
+    jobs, hier, dt, tags = rd("jobs"), rd("hierarchy"), rd("device_tags"), rd("tags")
+    r = rd("readings") if readings is None else readings
     jobs = jobs.drop_duplicates()
     jobs = jobs.merge(hier[["id", "customer_id"]].rename(columns={"id": "building_id"}), on="building_id")
     day0 = pd.Timestamp("1970-01-01")

@@ -150,3 +150,30 @@ def test_risk_jobs_match_brute_force(spark, data_dir, weekly):
         assert (got["curve"] == "weekly").all()
     else:
         assert got["WeekDay"].isna().all() and (got["curve"] == "daily").all()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_full_risk_job_with_responses_matches_brute_force(spark, data_dir, folder):
+    from tidemark.plans import jobs
+    base = f"{data_dir}/{folder}"
+    catalog = jobs.job_channel_catalog(spark, base).toPandas()
+    lo, hi = int(catalog["start_s"].min()), int(catalog["end_s"].max())
+    keys = ["building_id", "create_time", "trigger_time", "device_id", "tag_id"]
+    models, preds = brute.fit_points(brute.job_points(base, brute.history_with_payloads(base, lo, hi)), keys)
+    got = jobs.risk_curve_job(spark, base).toPandas()
+    for weekly in (False, True):
+        want = brute.curve(preds, models, weekly, keys)
+        want["create_time"] = pd.to_datetime(want["create_time"])
+        first = want.groupby(["building_id", "trigger_time"])["create_time"].transform("min")
+        want = want[want["create_time"] == first]
+        want = want.assign(BuildingId=want["building_id"].astype(str),
+                           TriggerTime=pd.to_datetime(want["trigger_time"]).dt.strftime("%Y-%m-%d"),
+                           DeviceId=want["device_id"])
+        part = got[got["curve"] == ("weekly" if weekly else "daily")]
+        part = part.merge(want[["BuildingId", "TriggerTime"]].drop_duplicates(), on=["BuildingId", "TriggerTime"])
+        on = ["BuildingId", "TriggerTime", "DeviceId", "TagId", "Time"] + (["WeekDay"] if weekly else [])
+        j = want.merge(part, on=on, suffixes=("_w", "_g"))
+        assert len(want) > 0 and len(j) == len(want) == len(part)
+        for c in ["Value", "FittedValue", "ResidualValue", "Threhold1", "Threhold2", "FittedGoodness"]:
+            assert np.allclose(j[c + "_w"], j[c + "_g"], atol=1e-7), c
+        assert (j["RiskIndex_w"] == j["RiskIndex_g"]).all()
