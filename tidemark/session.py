@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,18 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Jobs write lineage cuts, stream checkpoints and replaced tables below it, so it must be
-    storage every executor sees. The folder is never chosen here: a deployment sets it.
+    Jobs write lineage cuts, stream checkpoints and replaced tables below it, so on a cluster
+    it must be storage every executor sees, and a deployment sets it. Only a local-mode
+    session (one machine, nothing to share) without the setting gets a fresh temporary
+    folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-local-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
