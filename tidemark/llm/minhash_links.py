@@ -7,9 +7,10 @@ band are candidates. Of every minimum only the lowest two bits are kept, packed
 counting equal ones estimates the similarity, corrected for chance matches, and drops candidates
 far below the limit. What remains is confirmed on the full sets.
 
-Each class is first compared with two hubs, the smallest and largest id in its bands. Pairs are
-formed only between classes of one band that these links have not joined, so a large group of
-near copies does not become all its pairs, and no link between groups is lost.
+Each class is first compared with two hubs, the smallest and largest id in its bands. Where that
+leaves the members of a band in several components, these are compared block by block within
+tasks, which pass over pairs that links already connect. So a large group of near copies never
+becomes rows of pairs, and no link between components is lost.
 
 Documents without words have an empty set and link with nothing. Null ids are left out. Rows
 that repeat an id are one document, which links with whatever any of its rows is similar to.
@@ -27,13 +28,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.scan import FOLDED_WORD_BYTES, Chunk, chunks, mix
 from tidemark.operators.joins import bounded_broadcast
-from tidemark.session import cut_lineage
+from tidemark.session import cut_lineage, run_dir
 
 BANDS, ROWS = 40, 5
 PERMUTATIONS = BANDS * ROWS
 BITS = 2
 LANES = 64 // BITS
 WORDS = -(-PERMUTATIONS // LANES)
+BLOCK = 500
 SLACK = 0.25  # about seven standard errors of the estimate at a similarity of 0.8
 
 _rng = np.random.default_rng(20)
@@ -120,32 +122,46 @@ def sketch(documents: DataFrame, words: int, doc_id: str = "doc_id", text: str =
 
 def similarity(a: Column, b: Column) -> Column:
     """Similarity of two sets estimated from their packed bits: equal lanes, less those equal by chance."""
-    lanes = sum(1 << (BITS * k) for k in range(LANES))
-    lanes = lanes - (1 << 64) if lanes >= 1 << 63 else lanes
     differ = []
     for w in range(WORDS):
         x = a[w].bitwiseXOR(b[w])
-        differ.append(F.bit_count((x.bitwiseOR(F.shiftright(x, 1))).bitwiseAND(F.lit(lanes))))
+        differ.append(F.bit_count((x.bitwiseOR(F.shiftright(x, 1))).bitwiseAND(F.lit(0x5555555555555555))))
     equal = 1 - reduce(Column.__add__, differ) / PERMUTATIONS
     return (equal - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows written to shared storage and read again.
+
+    Loops use this instead of checkpoints, whose plans keep inferred constraints that grow by the round.
+    """
+    path = run_dir(rows.sparkSession, "links")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def connect(links: DataFrame) -> DataFrame:
-    """The smallest id that each linked id (columns a, b) can reach: columns id, component."""
-    both = links.select(F.col("a").alias("id"), F.col("b").alias("other")) \
-        .union(links.select(F.col("b"), F.col("a"))).distinct()
-    both = cut_lineage(both)
-    label = cut_lineage(both.groupBy("id").agg(F.least("id", F.min("other")).alias("component")))
-    while True:
-        near = both.join(label.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("component").alias("near"))
-        # The label of one's label shortens long chains by half in each round.
-        jump = label.select(F.col("id").alias("component"), F.col("component").alias("jump"))
-        new = label.join(near, "id").join(jump, "component").select(
-            "id", F.least("component", "near", "jump").alias("component"), F.col("component").alias("old"))
-        new = cut_lineage(new)
-        label = new.select("id", "component")
-        if new.where("component < old").isEmpty():
-            return label
+    """The smallest id that each linked id (columns a, b) can reach: columns id, component.
+
+    In each round every node moves to its smallest neighbour's smallest neighbour, and the links
+    shrink to those between the places reached. The smallest id of a component never moves.
+    """
+    label = None
+    links = stored(links.where("a != b").distinct())
+    while not links.isEmpty():
+        both = links.select(F.col("a").alias("id"), F.col("b").alias("to")).union(links.select("b", "a"))
+        step = both.groupBy("id").agg(F.least("id", F.min("to")).alias("to"))
+        onward = step.select(F.col("id").alias("to"), F.col("to").alias("next"))
+        step = stored(step.join(onward, "to").select("id", F.col("next").alias("to")))
+        if label is None:
+            label = step.withColumnRenamed("to", "component")
+        else:
+            moved = step.withColumnRenamed("id", "component")
+            label = stored(label.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component")))
+        a, b = (step.select(F.col("id").alias(k), F.col("to").alias(f"to_{k}")) for k in "ab")
+        links = stored(links.join(a, "a").join(b, "b").where("to_a != to_b")
+                       .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")) if label is None else label
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, at_least: int) -> DataFrame:
@@ -154,13 +170,8 @@ def confirm(pairs: DataFrame, sets: DataFrame, at_least: int) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ours, theirs = (batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3))
-            good = []
-            for x, y in zip(ours, theirs):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                good.append(100 * common >= at_least * (len(x) + len(y) - common))
+            good = [linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), at_least)
+                    for x, y in zip(ours, theirs)]
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -168,6 +179,61 @@ def confirm(pairs: DataFrame, sets: DataFrame, at_least: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
+def settle(member: DataFrame, bits: DataFrame, sets: DataFrame, at_least: int) -> DataFrame:
+    """Links (a, b) that join components whose members (band, first, doc_id, component) share a band.
+
+    Documents that shared bands connect form a neighbourhood. It is dealt into blocks, and every two
+    blocks meet in one task, which compares members of different components until they are linked.
+    A task holds two blocks at most and returns fewer links than it has components.
+    """
+    around = connect(member.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
+    near = cut_lineage(member.select("doc_id", "component").distinct()
+                       .join(around.select(F.col("id").alias("doc_id"), F.col("component").alias("near")), "doc_id"))
+    counts = near.groupBy("near").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = near.join(counts, "near").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("doc_id", "component", "near", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                (F.col("own") > F.col("other")).alias("second"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, group, second = (table[c].to_numpy() for c in ("doc_id", "component", "second"))
+        group = group.copy()
+        packed = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), WORDS)
+        full = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_numpy()]
+        crossing = table["i"][0] != table["j"][0]
+        links = []
+        for row in range(len(ids)):
+            open_ = group != group[row]
+            open_[: row + 1] = False
+            if crossing:
+                open_ &= second != second[row]
+            alike = np.flatnonzero(open_)
+            guess = _similarity(packed[row], packed[alike])
+            likely = guess >= at_least / 100 - SLACK
+            for other in alike[likely][np.argsort(-guess[likely], kind="stable")]:
+                if group[other] != group[row] and linked(full[row], full[other], at_least):
+                    links.append((ids[row], ids[other]))
+                    group[group == group[other]] = group[row]
+        return pa.table({k: pa.array([x[n] for x in links], pa.int64()) for n, k in enumerate("ab")})
+
+    return dealt.join(bits, "doc_id").join(sets, "doc_id").groupBy("near", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def _similarity(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``similarity`` for NumPy rows of packed bits."""
+    x = one ^ others
+    differ = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(1)
+    return (1 - differ / PERMUTATIONS - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
+
+
+def linked(x: np.ndarray, y: np.ndarray, at_least: int) -> bool:
+    """Whether two sorted sets reach the similarity, in percent."""
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= at_least * (len(x) + len(y) - common)
+
+
 def full_sets(documents: DataFrame, wanted: DataFrame, words: int, doc_id: str, text: str) -> DataFrame:
     """The whole shingle sets of the wanted documents, as sorted little-endian longs."""
 
@@ -217,18 +283,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, at_least: int = 80, do
     found = cut_lineage(links(to_hub))
     label = connect(found)
 
-    # In bands whose members are not all joined yet, every pair across their groups is still open.
     member = shared.select("band", "doc_id").join(label.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
         .withColumn("component", F.coalesce("component", "doc_id"))
-    torn = member.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    member = cut_lineage(member.join(torn.select("band"), "band"))
-    group = member.select("band", "component").distinct()
-    x, y = (group.select("band", F.col("component").alias(k)) for k in "xy")
-    left, right = (member.select("band", F.col("component").alias(k), F.col("doc_id").alias(i)) for k, i in ("xa", "yb"))
-    open_pairs = x.join(y, "band").where("x < y").join(left, ["band", "x"]).join(right, ["band", "y"]) \
-        .select("a", "b").distinct()
-    more = cut_lineage(links(open_pairs))
-    if not more.isEmpty():
+    torn = member.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                      F.min("doc_id").alias("first")).where("x < y")
+    member = cut_lineage(member.join(torn.select("band", "first"), "band"))
+    if not member.isEmpty():
+        more = cut_lineage(settle(member, bits, sets, at_least))
         label = connect(found.union(more))
 
     joined = classes.join(label.withColumnRenamed("id", "class_id"), "class_id", "left") \
