@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (bitplane_store, compression_score, genetic_packing, language_codes, line_chunks, line_labels,
@@ -11,16 +11,15 @@ from tidemark.llm.encoding import vocabulary_path
 from tidemark.llm.sampling import held_out
 from tidemark.session import run_dir
 
-# The mixture's tree: numbered web sources below 10 are crawled, the others are curated and count double.
-MIXTURE = {
-    "domain": F.when(F.try_to_number(F.regexp_extract("source", r"(\d+)$", 1), F.lit("999999999")) < 10, "crawled")
-    .otherwise("curated"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
-}
 MIXTURE_WEIGHTS = {("crawled",): 1.0, ("curated",): 2.0}
 
 
+def mixture_tree() -> dict[str, Column]:
+    """Domain, language and source; sources numbered below 10 are crawled, the others curated."""
+    number = F.try_to_number(F.regexp_extract("source", r"(\d+)$", 1), F.lit("999999999"))
+    return {"domain": F.when(number < 10, "crawled").otherwise("curated"), "lang": F.col("lang"), "source": F.col("source")}
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
@@ -82,5 +81,5 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     """The documents drawn, in up to four epochs, for a mixture that meets the weights of MIXTURE_WEIGHTS."""
     documents = table(spark, base, "documents")
-    return source_budget.draw_mixture(documents, MIXTURE, max_epochs=4, weights=MIXTURE_WEIGHTS) \
+    return source_budget.draw_mixture(documents, mixture_tree(), max_epochs=4, weights=MIXTURE_WEIGHTS) \
         .select("doc_id", "epoch", "lang", "source", source_budget.word_count().alias("tokens"))
