@@ -114,12 +114,11 @@ def _value(v):
 
 def history_with_payloads(base: str, lo: int, hi: int) -> pd.DataFrame:
     """Usable landed rows in [lo, hi), plus, for (tag, time) keys without one, the value of the
-    latest fetch that has a value, from responses whose requested range meets [lo, hi)."""
+    latest fetch that has a value, whatever range its response was requested for."""
     import json
     r = pd.read_parquet(f"{base}/readings.parquet")
     r = r[r["value"].notna() & ~np.isnan(r["value"].astype(float)) & (r["epoch_s"] >= lo) & (r["epoch_s"] < hi)]
     p = pd.read_parquet(f"{base}/payloads.parquet")
-    p = p[(p["end_s"] > lo) & (p["start_s"] < hi)]
     best = {}
     for row in p.itertuples(index=False):
         try:

@@ -101,18 +101,15 @@ def _delay_micros() -> F.Column:
 def late_readings(spark: SparkSession, base: str, cfg=DEFAULT, out_dir: str | None = None) -> DataFrame:
     """Readings that landed more than a day after measurement, quarantined apart from the rest.
 
-    One write splits the feed into ``quarantine=true`` (late rows) and ``quarantine=false``
-    (the clean history) folders; the late rows are read back as the result.
+    Only the late rows are written, and read back as the result, which may be empty.
     """
     late = _delay_micros() > cfg.late_after_s * 1000000
-    rows = _readings(spark, base).select(
+    rows = _readings(spark, base).where(late).select(
         "tag_id", "epoch_s", nan_to_null("value").alias("value"), "received_at",
-        F.expr("(unix_micros(received_at) - epoch_s * 1000000) div 1000000").alias("delay_s"),
-        late.alias("quarantine"))
+        F.expr("(unix_micros(received_at) - epoch_s * 1000000) div 1000000").alias("delay_s"))
     out_dir = out_dir or run_dir(spark, "late_readings")
-    rows.write.mode("overwrite").partitionBy("quarantine").parquet(out_dir)
-    return spark.read.parquet(f"{out_dir}/quarantine=true").select(
-        "tag_id", "epoch_s", "value", "received_at", "delay_s")
+    rows.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir)
 
 
 LATE_READINGS_SQL = """
