@@ -1,95 +1,95 @@
-"""Remove passages of several lines that occur again anywhere in the corpus.
+"""Remove passages of several lines that an earlier document of the corpus has.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of the last two lines
-says so. The cuts follow content, so a shared passage is cut alike wherever it stands. A line of
-``LONG_LINE`` bytes or more is a chunk by itself. Of equal chunks the document with the
-smallest id keeps its first; all later ones go. Only chunks of several lines and long lines are
-removed, so common short lines stay.
+Every two lines in a row and every line of ``LONG_LINE`` bytes or more are looked up in the whole
+corpus. Of equal ones the document with the smallest id keeps its first; all later ones go.
+A longer passage is covered by its pairs of lines, so it goes completely, wherever it begins or
+ends. Other short lines stay, and each distinct line stays at least where it stands first.
 
-Equal hashes only nominate chunks. Their texts are then grouped byte for byte, and hashes that
+Blank lines belong to the line before them: they are compared between two lines, but do not make
+a passage out of a single one.
+
+Equal hashes only nominate passages. Their texts are then grouped byte for byte, and hashes that
 stand for more than one text remove nothing. All work is done by Spark's own functions.
 
 Null texts stay null, and empty ones empty. Rows with equal ids count as one document and keep
-the same chunks; null ids count as one document that comes last. Other columns stay as they are.
+the same passages; null ids count as one document that comes last. Other columns stay as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import bounded_broadcast
 from tidemark.session import cut_lineage
 
 LONG_LINE = 250
-MEAN_LINES = 3
 _LAST = (1 << 63) - 1
+# A line feed before a line that is not blank.
+_NEXT_LINE = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
 
 
-def _cut(text: Column, mean_lines: int) -> Column:
-    """Chunks of the text. Within a chunk, each line but the first has an ``a`` before it.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), lambda v: use(v))[0]
 
-    Lines that begin a chunk are marked ``b`` and the others ``a``; the marked text is then split
-    at the ``b`` marks, which no content can imitate because every line has a mark.
-    """
-    def mark(lines: Column, codes: Column) -> Column:
-        """Codes run two places ahead of the lines; a long line has code 0."""
-        before = F.zip_with(codes, F.slice(codes, 2, F.size(codes)), lambda second, last: F.when(
-            last.isNotNull(), (last == 0) | (F.pmod(second * 31 + last, F.lit(mean_lines)) == 0)))
-        starts = F.zip_with(before, F.slice(codes, 3, F.size(codes)), lambda cut, own: cut | (own == 0))
-        marked = F.zip_with(lines, F.slice(starts, 1, F.size(lines)),
-                            lambda line, cut: F.concat(F.when(cut, "b").otherwise("a"), line))
-        return F.split(F.substring(F.array_join(marked, "\n"), 2, 1 << 30), "\nb")
 
-    first = F.array(F.lit(1).cast("long"), F.lit(1).cast("long"))
-    return _let(F.split(text, "\n"), lambda lines: _let(
-        F.concat(first, F.transform(lines, lambda line: F.when(F.octet_length(line) >= LONG_LINE, F.lit(0))
-                                    .otherwise(F.pmod(F.xxhash64(line), F.lit(1_000_003)) + 1))),
-        lambda codes: mark(lines, codes)))
+def _lines(text: Column) -> Column:
+    """The text's lines, each with the blank lines after it; only the first can be blank itself."""
+    return F.split(text, _NEXT_LINE)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), lambda v: use(v))[0]
+def _passages(text: Column) -> Column:
+    """Pairs of lines and long lines: number of the first line, number of lines, and text."""
+    def passage(at: Column, size: int, found: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(size).alias("size"), found.alias("passage"))
+
+    def bare(line: Column) -> Column:
+        return F.substring_index(line, "\n", 1)
+
+    def pair(lines: Column, line: Column, at: Column) -> Column:
+        return F.when((at > 0) | line.rlike(r"[^\x20\x09-\x0D]"), F.concat(line, F.lit("\n"), bare(F.get(lines, at + 1))))
+
+    return _let(_lines(text), lambda lines: F.concat(
+        F.transform(lines, lambda line, at: passage(at, 2, pair(lines, line, at))),
+        F.transform(lines, lambda line, at: passage(at, 1, F.when(F.octet_length(bare(line)) >= LONG_LINE, bare(line))))))
 
 
-def _removable(chunk: Column) -> Column:
-    return (F.octet_length(chunk) >= LONG_LINE) | F.contains(chunk, F.lit("\n"))
+def _without(lines: Column, gone: Column) -> Column:
+    """The lines but those whose numbers are in ``gone``, which is sorted: the slices between them."""
+    return _let(F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines))), lambda ends: F.flatten(
+        F.transform(F.slice(ends, 2, F.size(ends)),
+                    lambda end, i: F.slice(lines, ends[i] + 2, end - ends[i] - 1))))
 
 
-def drop_repeated_chunks(documents: DataFrame, mean_lines: int = MEAN_LINES, doc_id: str = "doc_id",
-                         text: str = "text") -> DataFrame:
-    """The documents without repeated chunks, and how many each lost, in ``chunks_removed``."""
-    key = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST))
-    cut = documents.select(key.alias("_doc"), _cut(F.col(text), mean_lines).alias("_chunks"))
-    hashes = F.transform(F.filter("_chunks", _removable), lambda chunk: F.xxhash64(chunk))
-    keys = cut_lineage(cut.select("_doc", F.explode(hashes).alias("_hash")))
+def drop_repeated_chunks(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents without repeated passages, and how many runs of lines each lost, in ``chunks_removed``."""
+    # Rows are told apart by their text where ids are equal.
+    row = {"_doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), "_row": F.xxhash64(text)}
+    passages = documents.select(*[c.alias(n) for n, c in row.items()], F.inline(_passages(F.col(text)))) \
+        .where("passage IS NOT NULL").withColumn("_hash", F.xxhash64("passage"))
+    keys = cut_lineage(passages.drop("passage"))
 
     shared = keys.groupBy("_hash").agg(F.min("_doc").alias("_owner"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = bounded_broadcast(cut_lineage(shared))
 
     # Byte comparison: the texts behind each shared hash, grouped.
-    texts = cut.select(F.explode(F.filter("_chunks", _removable)).alias("_chunk")) \
-        .withColumn("_hash", F.xxhash64("_chunk")).join(shared, "_hash", "left_semi")
-    unlike = texts.groupBy("_hash", "_chunk").count().groupBy("_hash").count().where("count > 1").select("_hash")
-    repeats = keys.join(shared, "_hash").join(cut_lineage(unlike), "_hash", "left_anti").distinct()
-    repeats = repeats.groupBy("_doc").agg(
-        F.collect_list(F.when(F.col("_owner") != F.col("_doc"), F.col("_hash"))).alias("_gone"),
-        F.collect_list(F.when(F.col("_owner") == F.col("_doc"), F.col("_hash"))).alias("_once"))
-
-    others = [c for c in documents.columns if c != text]
-    whole = documents.select(*others, key.alias("_doc"), _cut(F.col(text), mean_lines).alias("_chunks"))
-    found = whole.join(repeats.hint("shuffle_hash"), "_doc", "left")
-
-    def stays(chunk: Column, at: Column) -> Column:
-        value = F.xxhash64(chunk)
-        return ~_removable(chunk) | ~F.array_contains("_gone", value) & (
-            ~F.array_contains("_once", value) | (F.array_position("_chunks", chunk) == at + 1))
-
-    left = F.when(F.col("_gone").isNull(), F.col("_chunks")).otherwise(F.filter("_chunks", stays))
-    found = found.withColumn("_left", left)
-    restored = F.array_join(F.transform("_left", lambda c: F.replace(c, F.lit("\na"), F.lit("\n"))), "\n")
-    return found.select(*[restored.alias(c) if c == text else F.col(c) for c in documents.columns],
-                        F.coalesce(F.size("_chunks") - F.size("_left"), F.lit(0)).alias("chunks_removed"))
+    texts = passages.select("_hash", "passage").join(shared, "_hash", "left_semi")
+    unlike = texts.groupBy("_hash", "passage").count().groupBy("_hash").count().where("count > 1").select("_hash")
+
+    # The owner keeps its first passage, and what overlaps with that.
+    first = F.min("at").over(Window.partitionBy("_doc", "_row", "_hash"))
+    repeats = keys.join(shared, "_hash").join(cut_lineage(unlike), "_hash", "left_anti") \
+        .repartition("_doc", "_row").withColumn("_first", first) \
+        .where("_doc != _owner OR at >= _first + size") \
+        .groupBy("_doc", "_row").agg(F.collect_list(F.sequence("at", F.expr("at + size - 1"))).alias("_gone")) \
+        .withColumn("_gone", F.sort_array(F.array_distinct(F.flatten("_gone"))))
+
+    found = documents.withColumns(row).join(repeats.hint("shuffle_hash"), ["_doc", "_row"], "left")
+    left = F.when(F.col("_gone").isNull(), F.col(text)) \
+        .otherwise(_let(_lines(F.col(text)), lambda lines: F.array_join(_without(lines, F.col("_gone")), "\n")))
+    runs = F.size(F.filter("_gone", lambda at, i: (i == 0) | (F.get("_gone", i - 1) < at - 1)))
+    return found.select(*[left.alias(c) if c == text else F.col(c) for c in documents.columns],
+                        F.when(F.col("_gone").isNull(), 0).otherwise(runs).alias("chunks_removed"))
