@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import genetic_packing, line_chunks, line_labels, minhash_links, source_budget
 from tidemark.llm.encoding import vocabulary_path
-from tidemark.llm.queries import mixture_tree, table
+from tidemark.llm.queries import MIXTURE_WEIGHTS, mixture_tree, table
 from tidemark.operators.joins import bounded_broadcast
 from tidemark.session import run_dir
 
@@ -38,8 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def meet_source_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Take nine tenths of all words, shared evenly among domains, languages and sources."""
-    return source_budget.draw_mixture(docs, mixture_tree()).select(docs.columns)
+    """Draw nine tenths of the number of words by MIXTURE_WEIGHTS; scarce documents come up to four times."""
+    return source_budget.draw_mixture(docs, mixture_tree(), max_epochs=4, weights=MIXTURE_WEIGHTS).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
