@@ -3,8 +3,9 @@
 Splitting text into pieces costs the library several times what merging them does. A text whose
 words are parted by single spaces or line feeds can be cut at those places without changing its
 ids, so each distinct word of a batch is encoded once and its ids are gathered for every
-occurrence. Other texts are cut by the vocabulary's own pattern first. Ids equal those of
-encoding each text as a whole.
+occurrence. Other texts are cut by the vocabulary's own pattern first. Texts that contain a token
+added to the vocabulary, such as an end mark, are left to the library. Ids equal those of encoding
+each text as a whole.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ class TextEncoder:
     def __init__(self, vocabulary: str, remembered: int = 500_000):
         from tokenizers import Tokenizer, normalizers
 
-        self._merge = Tokenizer.from_file(vocabulary).model
+        self._whole = Tokenizer.from_file(vocabulary)
+        added = [regex.escape(t.content) for t in self._whole.get_added_tokens_decoder().values()]
+        self._added = "|".join(added) or None
+        self._merge = self._whole.model
         self._merge._resize_cache(0)  # words are remembered here instead
         self._visible = normalizers.ByteLevel().normalize_str
         self._find = regex.compile(PIECES).findall
@@ -56,6 +60,17 @@ class TextEncoder:
             begin = end
 
     def _batch(self, texts: pa.Array) -> list[np.ndarray]:
+        if self._added and pc.any(marked := pc.match_substring_regex(texts, self._added)).as_py():
+            rest = iter(self._unmarked(texts.filter(pc.invert(marked))))
+            return [self._by_library(text.as_py()) if is_marked else next(rest)
+                    for text, is_marked in zip(texts, marked.to_pylist())]
+        return self._unmarked(texts)
+
+    def _by_library(self, text: str) -> np.ndarray:
+        return np.array(self._whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _unmarked(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of texts without added tokens."""
         odd = pc.match_substring_regex(texts, f"^{_BLANK}|{_BLANK}{_BLANK}").to_numpy(zero_copy_only=False)
         plain = iter(self._spaced(texts.filter(pa.array(~odd))))
         return [self._pieces(texts[i].as_py()) if is_odd else next(plain) for i, is_odd in enumerate(odd)]
