@@ -27,6 +27,7 @@ SAMPLE_PER_CLASS = 800
 DICTIONARY_BYTES = 128 << 10
 SAMPLE_TEXT_BYTES = 64 << 10
 RECORD_BYTES = 256
+PIECE_BYTES = 64
 LEVEL = 12
 
 
@@ -39,10 +40,19 @@ def shape(text: bytes) -> bytes:
     return text.translate(_SHAPE)
 
 
+def _excerpt(text: bytes, size: int) -> bytes:
+    """At most ``size`` bytes of the text, in pieces spread evenly from its beginning to its end."""
+    if len(text) <= size:
+        return text
+    pieces = max(size // PIECE_BYTES, 2)
+    length = size // pieces
+    return b"".join(text[at: at + length] for at in ((len(text) - length) * i // (pieces - 1) for i in range(pieces)))
+
+
 def build_dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """The beginnings of the texts, in equal shares."""
-    share = max(size // max(len(texts), 1), 400)
-    return b"\n".join(t[:share] for t in texts)[-size:]
+    """Excerpts of all texts, in equal shares."""
+    share = size // max(len(texts), 1) - 1
+    return b"\n".join(_excerpt(t, share) for t in texts)
 
 
 class CompressionScore:
