@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (bitplane_store, compression_score, genetic_packing, language_codes, line_chunks, line_labels,
-                          minhash_links, multi_index, source_budget, url_filter)
+from tidemark.llm import (bitplane_store, byte_pairs, compression_score, genetic_packing, language_codes, line_chunks,
+                          line_labels, minhash_links, multi_index, periodic_runs, source_budget, url_filter, vector_codes)
 from tidemark.llm.encoding import vocabulary_path
 from tidemark.llm.sampling import held_out
+from tidemark.operators.joins import bounded_broadcast
 from tidemark.session import run_dir
 
 MIXTURE_WEIGHTS = {("crawled",): 1.0, ("curated",): 2.0}
@@ -83,3 +86,34 @@ def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     documents = table(spark, base, "documents")
     return source_budget.draw_mixture(documents, mixture_tree(), max_epochs=4, weights=MIXTURE_WEIGHTS) \
         .select("doc_id", "epoch", "lang", "source", source_budget.word_count().alias("tokens"))
+
+
+def round_trip_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's token ids under many-language ranks, and of the bytes they decode to."""
+    ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken")
+    return table(spark, base, "documents").select("doc_id", byte_pairs.encode("text", ranks).alias("ids")).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, the one with most turns, and digests of all and of the rest."""
+    found = documents.select("doc_id", periodic_runs.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r.length / r.period).alias("turns"), r.start.alias("start"), r.period.alias("period"), r.length.alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, base: str) -> DataFrame:
+    """The code of every vector, its error, and the summed error of all vectors with its label."""
+    codes, books = vector_codes.compress(table(spark, base, "embeddings").select("vec_id", "embedding", "label"))
+    digest = sha256(",".join(map(str, books.flatten().tolist())).encode()).hexdigest()
+    digits = F.lower(F.hex("code"))
+    codes = codes.select("row.vec_id", "row.label", digits.alias("code"), "error")
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(bounded_broadcast(totals), F.col("label").eqNullSafe(F.col("of_label"))) \
+        .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
