@@ -165,7 +165,7 @@ def job_points(base: str, readings: pd.DataFrame | None = None) -> pd.DataFrame:
     out = []
     for key, g in x.groupby(jk):
         cells = g.groupby(["epoch_s", "channel"])["value"].mean().unstack("channel").fillna(0.0)
-        if len(cells) <= 100:
+        if len(cells) * g["tag_id"].nunique() <= 100:
             continue
         if "负载率" in cells.columns:
             low = cells["负载率"] < 15

@@ -59,4 +59,4 @@ def test_payload_decoding_and_quarantine(spark):
     values = [r["value"] for r in pl.decode(df).orderBy("position").collect()]
     assert values == [2.5, None, None, 14.5, None]
     reasons = {r["request_id"]: r["reason"] for r in pl.quarantine(df).collect()}
-    assert reasons == {2: "invalid_json", 3: "null_body"}
+    assert reasons == {2: "invalid_json", 3: "missing"}

@@ -149,7 +149,8 @@ def test_risk_jobs_match_brute_force(spark, data_dir, weekly):
     if weekly:
         assert (got["curve"] == "weekly").all()
     else:
-        assert got["WeekDay"].isna().all() and (got["curve"] == "daily").all()
+        assert list(got) == ["BuildingId", "TriggerTime", "DeviceId", "TagId", "Time", "Value", "FittedValue", "ResidualValue",
+                             "Threhold1", "Threhold2", "RiskIndex", "FittedGoodness"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

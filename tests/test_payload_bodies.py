@@ -7,7 +7,7 @@ from tidemark.sources import payloads as pl
 
 GOOD = '[{"TagId":1,"Time":10,"Value":"1.5"},{"TagId":1,"Time":20,"Value":"12f"},{"TagId":1,"Time":30,"Value":"NaN"}]'
 BODIES = {1: GOOD, 2: GOOD + "garbage", 3: '[{"TagId":1,"Time":40,"Value":2}, 7]', 4: None, 5: '{"TagId":1}', 6: "[]",
-          7: "[{'TagId':1}]", 8: '[{"TagId":1,"Time":99,"Value":-3e1}]'}
+          7: "[{'TagId':1}]", 9: '[{"TagId":1,"Time":5,"Value":1}],"x":4', 10: "[{'TagId':1,'Time':6,'Value':1}]", 8: '[{"TagId":1,"Time":99,"Value":-3e1}]'}
 
 
 def payload_rows(spark):
@@ -16,11 +16,18 @@ def payload_rows(spark):
                                  "request_id long, tag_id long, start_s long, end_s long, fetched_at timestamp, body string")
 
 
-def test_only_whole_bodies_and_numbers_are_decoded(spark):
+def test_a_body_is_either_decoded_or_quarantined(spark):
     rows = payload_rows(spark)
-    found = {(r.request_id, r.epoch_s): r.value for r in pl.decode(rows).collect() if r.request_id != 7}
+    found = {(r.request_id, r.epoch_s): r.value for r in pl.decode(rows).collect()}
     assert found == {(1, 10): 1.5, (1, 20): None, (1, 30): None, (8, 99): -30.0}
-    assert {2, 3, 4} <= {r.request_id for r in pl.quarantine(rows).collect()}
+    assert {r.request_id for r in pl.quarantine(rows).collect()} == {2, 3, 4, 5, 7, 9, 10}
+
+
+def test_odd_elements():
+    body = '[{"TagId":"1","Time":1.0},{"TagId":true,"Time":99999999999999999999,"Value":true},{"TagId":2,"TagId":3,"Value":" 7 "}]'
+    assert pl.parse_body(body) == (None, [(None, None, None), (None, None, None), (3, None, 7.0)])
+    assert [pl.parse_body(b)[0] for b in ("", "[NaN]", "[]]", "[" * 100_000, " [] \n", "[{}]")] == [
+        "invalid_json", "invalid_json", "invalid_json", "invalid_json", None, None]
 
 
 def test_quarantine_names_reasons(spark, tmp_path):
@@ -28,7 +35,7 @@ def test_quarantine_names_reasons(spark, tmp_path):
     rows.union(rows.where("request_id = 2")).write.parquet(f"{tmp_path}/payloads.parquet")
     found = {r.request_id: (r.reason, r.n_rows) for r in payload_queries.payload_quarantine(spark, str(tmp_path)).collect()}
     assert found == {2: ("invalid_json", 2), 3: ("not_readings", 1), 4: ("missing", 1), 5: ("not_readings", 1),
-                     7: ("invalid_json", 1)}
+                     7: ("invalid_json", 1), 9: ("invalid_json", 1), 10: ("invalid_json", 1)}
 
 
 def test_rerun_without_curves_keeps_earlier_ones(spark, data_dir, tmp_path):

@@ -33,11 +33,6 @@ def epoch_to_local(epoch_s, offset_s: int = DEFAULT.utc_offset_s) -> Column:
     return F.timestamp_add("SECOND", local_seconds(epoch_s, offset_s), _epoch_ntz())
 
 
-def local_to_epoch(ts_ntz, offset_s: int = DEFAULT.utc_offset_s) -> Column:
-    """Local wall-clock TIMESTAMP_NTZ -> epoch seconds."""
-    return F.timestamp_diff("SECOND", _epoch_ntz(), _c(ts_ntz)) - F.lit(offset_s)
-
-
 def date_to_epoch(date_col, offset_s: int = DEFAULT.utc_offset_s) -> Column:
     """A local calendar date -> epoch seconds of its local midnight."""
     return F.unix_date(_c(date_col)).cast("bigint") * 86400 - F.lit(offset_s)
@@ -70,7 +65,12 @@ def local_weekday(epoch_s, offset_s: int = DEFAULT.utc_offset_s) -> Column:
 
 def time_of_day(epoch_s, offset_s: int = DEFAULT.utc_offset_s) -> Column:
     """'HH:MM:SS' of the local wall-clock time, exact seconds."""
-    sod = second_of_day(epoch_s, offset_s)
+    return clock(second_of_day(epoch_s, offset_s))
+
+
+def clock(second) -> Column:
+    """'HH:MM:SS' of a second of the day."""
+    sod = _c(second)
     return F.format_string("%02d:%02d:%02d", (sod / 3600).cast("int"),
                            (F.pmod(sod, F.lit(3600)) / 60).cast("int"), F.pmod(sod, F.lit(60)))
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from ..config import DEFAULT
 from ..functions.scoring import r2_from_sums
-from ..functions.timecols import calendar_columns, time_of_day
+from ..functions.timecols import calendar_columns, clock, second_of_day
 
 # Layout of the feature vector: index 0 is the weekday flag, then the one-hot blocks.
 WORKDAY_IDX = 0
@@ -195,12 +195,12 @@ def slot_statistics(scored: DataFrame, keys=("tag_id",), epoch_col: str = "epoch
     keys = list(keys)
     y, f = F.col("value"), F.col("fitted")
     yc = y - F.col("center")
-    slots = scored.withColumns({"Time": time_of_day(epoch_col, offset_s),
-                                "WeekDay": F.col("weekday")})
-    return slots.groupBy(*keys, "intercept", "is_train", "WeekDay", "Time").agg(
+    slots = scored.withColumns({"second": second_of_day(epoch_col, offset_s), "WeekDay": F.col("weekday")})
+    sums = slots.groupBy(*keys, "intercept", "is_train", "WeekDay", "second").agg(
         F.count(F.lit(1)).alias("n"), F.sum(y).alias("sum_y"), F.sum(f).alias("sum_f"),
         F.sum((y - f) * (y - f)).alias("sse"), F.sum(yc).alias("s1"), F.sum(yc * yc).alias("s2"),
         F.min(y).alias("lo"), F.max(y).alias("hi"))
+    return sums.withColumn("Time", clock("second")).drop("second")
 
 
 def fit_quality(stats: DataFrame, keys=("tag_id",)) -> DataFrame:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT
 from ..functions.scoring import is_usable
-from ..functions.timecols import epoch_to_local
 
 
 def usable_readings(readings: DataFrame, value: str = "value") -> DataFrame:
@@ -21,8 +19,3 @@ def series_points(readings: DataFrame, keys=("tag_id",), time_col: str = "epoch_
     return (usable_readings(readings)
             .groupBy(*keys, time_col)
             .agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n")))
-
-
-def with_local_time(df: DataFrame, epoch_col: str = "epoch_s", out: str = "ts",
-                    offset_s: int = DEFAULT.utc_offset_s) -> DataFrame:
-    return df.withColumn(out, epoch_to_local(epoch_col, offset_s))

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT
 from ..functions.scoring import is_usable
+from ..session import cut_lineage
+from .joins import attach
 
 
 def split_digest(hash_key="tag_id", time_col="epoch_s", seed: int = DEFAULT.split_seed) -> Column:
@@ -50,10 +52,16 @@ def _with_bucket(df: DataFrame, hash_key: str, time_col: str, seed: int, digits)
                                            F.lit(0))))
 
 
-def _series_sizes(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per series and the bucket width that follows from it (one small row per series)."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-            .select(*keys, bucket_digits(F.col("_rows")).alias("_d")))
+def _with_digits(df: DataFrame, keys: list[str], time_col: str, long_series: DataFrame | None = None) -> DataFrame:
+    """Adds the number of bucket digits ``_d`` of each row's series.
+
+    Only series that need more than one bucket are listed and attached; all others have 0 digits.
+    Rows are counted where they lie, so no series is gathered to find its size.
+    """
+    if long_series is None:
+        long_series = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    wide = cut_lineage(long_series.filter(F.col("n") > BUCKET_POINTS).select(*keys, bucket_digits(F.col("n")).alias("_d")))
+    return attach(df, wide, keys, time_col, "left").withColumn("_d", F.coalesce("_d", F.lit(0)))
 
 
 def _n_test(n: Column, share: Fraction) -> Column:
@@ -86,13 +94,12 @@ def split_readings(readings: DataFrame, keys=("tag_id",), time_col: str = "epoch
 
     Usable values of one series and time are averaged into a point. Rows are hash-partitioned
     on ``(series, bucket)`` before the averaging, so that the bucket rank reuses the
-    partitioning. The bucket width follows each series' row count (a small aggregation joined
-    back by key). Output: keys, time, value, rank, n_points, center (the series mean, used to
+    partitioning. The bucket width follows each series' row count. Output: keys, time, value, rank, n_points, center (the series mean, used to
     centre sums), is_train. The rank and bucket-count branches read the same shuffle.
     """
     keys = list(keys)
     df = readings.filter(is_usable("value")).select(*keys, time_col, "value")
-    df = df.join(_series_sizes(df, keys), keys)
+    df = _with_digits(df, keys, time_col)
     # Only the small bucket number travels through the shuffle; the 32-character digest is
     # recomputed on the far side, where the rank needs it.
     df = _with_bucket(df, hash_key, time_col, seed, F.col("_d")).drop("_h", "_d").repartition(*keys, "_b")
@@ -103,10 +110,13 @@ def split_readings(readings: DataFrame, keys=("tag_id",), time_col: str = "epoch
 
 def split_points(points: DataFrame, keys=("tag_id",), time_col: str = "epoch_s",
                  hash_key: str = "tag_id", seed: int = DEFAULT.split_seed,
-                 share: Fraction = DEFAULT.test_share) -> DataFrame:
-    """Split points that are already unique per series and time (e.g. aligned channels)."""
+                 share: Fraction = DEFAULT.test_share, sizes: DataFrame | None = None) -> DataFrame:
+    """Split points that are already unique per series and time (e.g. aligned channels).
+
+    ``sizes`` may give the known number of points ``n`` of each series.
+    """
     # (The bucket is never NULL, so the rank and count branches stay identical and Spark
     # reuses one shuffle of the points for both.)
     keys = list(keys)
-    sized = points.join(_series_sizes(points, keys), keys)
+    sized = _with_digits(points, keys, time_col, sizes)
     return _rank(_with_bucket(sized, hash_key, time_col, seed, F.col("_d")).drop("_d"), keys, time_col, share)

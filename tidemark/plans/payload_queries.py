@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,28 +113,11 @@ FROM p a JOIN p c ON a.tag_id = c.tag_id AND (a.fetched_at, a.request_id) < (c.f
 """
 
 
-def _body_problem(body: str | None) -> str | None:
-    """Why a response body holds no readings; NULL for an array of objects."""
-    if body is None:
-        return "missing"
-
-    def refuse(name):
-        raise ValueError(f"{name} is no JSON value")
-
-    try:
-        found = json.loads(body, parse_constant=refuse, parse_int=str)
-    except (ValueError, RecursionError):
-        return "invalid_json"
-    return None if isinstance(found, list) and all(isinstance(x, dict) for x in found) else "not_readings"
-
-
 def payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Responses that cannot be decoded, once per request, with the reason and their number of rows.
 
-    Spark's JSON functions accept single quotes and text after the end, so bodies are judged by a
-    strict parser where they are read; only the rejected ones are grouped.
+    Bodies are judged where they are read; only the rejected ones are grouped.
     """
     columns = ["request_id", "tag_id", "start_s", "end_s", "fetched_at", "body"]
-    judge = F.udf(_body_problem, "string", useArrow=True)
-    rows = read_table(spark, base, "payloads").select(*columns, judge("body").alias("reason"))
+    rows = read_table(spark, base, "payloads").select(*columns, pl.parsed().reason.alias("reason"))
     return rows.where("reason IS NOT NULL").groupBy(*columns, "reason").agg(F.count("*").alias("n_rows"))

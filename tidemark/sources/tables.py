@@ -8,22 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The inputs of the baseline and risk jobs.
-TABLES = ("hierarchy", "tags", "device_tags", "jobs", "readings", "payloads", "stored_curves")
-
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-
-
-class Tables:
-    """Lazy accessors for the input tables under one base folder."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.base, name)
-        raise AttributeError(name)
