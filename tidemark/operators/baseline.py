@@ -250,8 +250,8 @@ class SeriesModel:
         # runs once, and so its row count proves its size before it is broadcast.
         from ..session import cut_lineage
         self.models = cut_lineage(fit_models(eligible, self.keys, epoch_col, cfg))
-        n_models = self.models.count()
-        self.scored = score_points(eligible, self.models, self.keys, epoch_col, cfg, n_models)
+        self.n_models = self.models.count()
+        self.scored = score_points(eligible, self.models, self.keys, epoch_col, cfg, self.n_models)
         self.slot_stats = slot_statistics(self.scored, self.keys, epoch_col, cfg.utc_offset_s)
         self.quality = fit_quality(self.slot_stats, self.keys)
 

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT
 from ..functions.scoring import risk_index
+from ..functions.timecols import time_of_day
+from ..operators.joins import bounded_broadcast
+from ..operators.readings import series_points
+from ..operators.stretches import episodes
 from ..session import run_dir
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -248,3 +252,44 @@ def approx_residual_thresholds(spark: SparkSession, base: str, cfg=DEFAULT) -> D
     return (cur.groupBy(*PART, "TagId")
             .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("ResidualValue", [q1, q2], 10000).alias("_a"))
             .select(*PART, "TagId", "n", F.col("_a")[0].alias("a75"), F.col("_a")[1].alias("a90")))
+
+
+def latest_daily_curves(current: DataFrame) -> DataFrame:
+    """Per tag, its current daily rows from the partition with the greatest trigger date (then
+    the smallest building id): tag_id, Time, FittedValue, Threhold1, Threhold2."""
+    daily = current.filter(F.col("curve") == "daily")
+    parts = daily.select("TagId", "TriggerTime", "BuildingId").distinct()
+    order = Window.partitionBy("TagId").orderBy(F.col("TriggerTime").desc(), F.col("BuildingId").asc())
+    pick = parts.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1).drop("_r")
+    chosen = daily.join(pick, ["TagId", "TriggerTime", "BuildingId"], "left_semi")
+    return chosen.select(F.col("TagId").alias("tag_id"), "Time", "FittedValue", "Threhold1", "Threhold2")
+
+
+def risk_episodes(spark: SparkSession, base: str, cfg=DEFAULT) -> DataFrame:
+    """Stretches in which a tag's readings stay at the highest risk level of its latest daily curve."""
+    points = series_points(read_table(spark, base, "readings")).withColumn("Time", time_of_day("epoch_s", cfg.utc_offset_s))
+    residual = F.abs(F.col("value") - F.col("FittedValue"))
+    graded = (points.join(bounded_broadcast(latest_daily_curves(current_curves(_stored(spark, base)))), ["tag_id", "Time"])
+              .select("tag_id", "epoch_s", residual.alias("residual"),
+                      (risk_index(residual, "Threhold1", "Threhold2") == 2).alias("high")))
+    return episodes(graded, ["tag_id"], "epoch_s", "high", "residual", cfg.gap_after_s).select(
+        "tag_id", "start_s", "end_s", "n_points", (F.col("total") / F.col("n_points")).alias("mean_residual"),
+        F.col("peak").alias("max_residual"))
+
+
+RISK_EPISODES_SQL = _CURRENT_SQL + """,
+d AS (SELECT * FROM cur WHERE curve = 'daily'),
+own AS (SELECT TagId, TriggerTime, min(BuildingId) AS BuildingId FROM d
+        WHERE (TagId, TriggerTime) IN (SELECT (TagId, max(TriggerTime)) FROM d GROUP BY TagId) GROUP BY 1, 2),
+ref AS (SELECT d.* FROM d JOIN own USING (TagId, TriggerTime, BuildingId)),
+p AS (SELECT tag_id, epoch_s, avg(value) AS value FROM readings WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2),
+g AS (SELECT tag_id, epoch_s, abs(p.value - ref.FittedValue) AS residual,
+             abs(p.value - ref.FittedValue) >= ref.Threhold1 AND abs(p.value - ref.FittedValue) >= ref.Threhold2 AS high
+      FROM p JOIN ref ON TagId = tag_id AND Time = strftime(make_timestamp((epoch_s + 28800) * 1000000), '%H:%M:%S')),
+o AS (SELECT *, high AND NOT coalesce(lag(high) OVER w AND epoch_s - lag(epoch_s) OVER w <= 3600, false) AS begins
+      FROM g WINDOW w AS (PARTITION BY tag_id ORDER BY epoch_s)),
+n AS (SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY tag_id ORDER BY epoch_s) AS run FROM o)
+SELECT tag_id, min(epoch_s) AS start_s, max(epoch_s) AS end_s, count(*) AS n_points, avg(residual) AS mean_residual,
+       max(residual) AS max_residual
+FROM n WHERE high GROUP BY tag_id, run
+"""

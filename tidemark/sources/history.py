@@ -1,10 +1,9 @@
-"""History-service fetches run on the executors.
+"""Fetch readings from a history service on the executors and land them for the risk jobs.
 
-The jobs' distinct (tag, epoch range) requests are planned as a DataFrame
-(``job_history_requests``); ``history_scan`` hands them to the executors in Arrow batches and
-calls a caller-supplied ``fetch(tag_id, start_s, end_s) -> body`` for each, so every distinct
-range is fetched once and in parallel. The result has the payload layout and is decoded with
-``tidemark.sources.payloads``. The endpoint, credentials and retry policy belong to ``fetch``.
+A request is a tag and an epoch range. ``history_scan`` hands the distinct requests to the
+executors in Arrow batches and calls a caller-supplied ``fetch(tag_id, start_s, end_s) -> body``
+for each. The endpoint, credentials and retry policy belong to ``fetch``. ``fetch_history`` stores
+the responses before it reads them, so that no request is sent again for each use of its answer.
 """
 
 from __future__ import annotations
@@ -16,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .payloads import latest_fetch, parsed
+
+REQUEST = ["tag_id", "start_s", "end_s"]
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("tag_id", T.LongType()),
@@ -23,24 +25,63 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("end_s", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType()),
 ])
 
 
 def history_scan(requests: DataFrame, fetch: Callable[[int, int, int], str | None]) -> DataFrame:
-    """One payload row per distinct request; a failed fetch (exception or None) gives a NULL body."""
-    distinct = (requests.select("tag_id", "start_s", "end_s").distinct()
-                .withColumn("request_id", F.xxhash64("tag_id", "start_s", "end_s")))
+    """One response row per distinct request; a failed fetch has a NULL body and its ``error``."""
+    distinct = (requests.select(*REQUEST).distinct()
+                .withColumn("request_id", F.xxhash64(*REQUEST)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            bodies, stamps = [], []
+            answers = []
             for tag, lo, hi in zip(b["tag_id"], b["start_s"], b["end_s"]):
                 try:
-                    bodies.append(fetch(int(tag), int(lo), int(hi)))
-                except Exception:
-                    bodies.append(None)
-                stamps.append(pd.Timestamp.now(tz="UTC"))
-            yield pd.DataFrame({"request_id": b["request_id"], "tag_id": b["tag_id"], "start_s": b["start_s"],
-                                "end_s": b["end_s"], "fetched_at": stamps, "body": bodies})
-
-    return distinct.select("request_id", "tag_id", "start_s", "end_s").mapInPandas(run, PAYLOAD_SCHEMA)
+                    body, error = fetch(int(tag), int(lo), int(hi)), None
+                except Exception as failure:  # whatever a caller's client raises is an outcome
+                    body, error = None, f"{type(failure).__name__}: {failure}"
+                answers.append((pd.Timestamp.now(tz="UTC"), body, error))
+            yield pd.concat([b, pd.DataFrame(answers, columns=["fetched_at", "body", "error"], index=b.index)], axis=1)
+
+    return distinct.select("request_id", *REQUEST).mapInPandas(run, PAYLOAD_SCHEMA)
+
+
+def fetch_history(requests: DataFrame, call: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
+    """Fetch each distinct request once and write what came back below ``out_dir``.
+
+    ``call`` turns requests into responses of ``PAYLOAD_SCHEMA``, such as ``lambda r: history_scan(r,
+    fetch)``; a request may have several responses, of which the latest counts. Written are:
+
+    - ``responses``: the responses as they came;
+    - ``unanswered``: requests that brought no reading, with the reason: no_response, missing,
+      invalid_json, not_readings or empty;
+    - ``readings.parquet``: tag_id, epoch_s, value, received_at and n_requests, the number of distinct
+      requests whose range holds the reading. The risk jobs take this folder as ``history_dir``.
+
+    All three are replaced, so a rerun that gets the same answers leaves the same readings.
+    """
+    spark = requests.sparkSession
+    asked = requests.select(*REQUEST).distinct()
+    call(asked).write.mode("overwrite").parquet(f"{out_dir}/responses")
+    responses = spark.read.parquet(f"{out_dir}/responses")
+
+    own = F.filter("p.readings", lambda r: (r.tag_id == F.col("tag_id")) & (r.epoch_s >= F.col("start_s"))
+                   & (r.epoch_s < F.col("end_s")))
+    read = responses.select("request_id", *REQUEST, "fetched_at", parsed().alias("p")) \
+        .select("request_id", *REQUEST, "fetched_at", "p.reason", own.alias("own"))
+    outcome = read.groupBy(*REQUEST).agg(
+        F.sum(F.coalesce(F.size("own"), F.lit(0))).alias("n"), F.max_by(F.coalesce("reason", F.lit("empty")), "fetched_at").alias("reason"))
+    (asked.join(outcome, REQUEST, "left").filter(F.coalesce("n", F.lit(0)) == 0)
+     .select(*REQUEST, F.coalesce("reason", F.lit("no_response")).alias("reason"))
+     .write.mode("overwrite").parquet(f"{out_dir}/unanswered"))
+
+    elements = read.select("request_id", "start_s", "end_s", "fetched_at", F.posexplode("own").alias("position", "e")) \
+        .select("request_id", "start_s", "end_s", "fetched_at", "position", "e.*")
+    # Range partitioning samples the keys, so a tag with most of the readings fills several files.
+    (latest_fetch(elements, n_requests=F.size(F.collect_set(F.struct("start_s", "end_s"))).cast("long"))
+     .select("tag_id", "epoch_s", "value", F.col("fetched_at").alias("received_at"), "n_requests")
+     .repartitionByRange("tag_id", "epoch_s").sortWithinPartitions("tag_id", "epoch_s")
+     .write.mode("overwrite").parquet(f"{out_dir}/readings.parquet"))
+    return spark.read.parquet(f"{out_dir}/readings.parquet")
