@@ -143,7 +143,7 @@ def history_with_payloads(base: str, lo: int, hi: int) -> pd.DataFrame:
     return pd.concat([r[["tag_id", "epoch_s", "value"]], extra], ignore_index=True)
 
 
-def job_points(base: str, readings: pd.DataFrame | None = None) -> pd.DataFrame:
+def job_points(base: str, readings: pd.DataFrame | None = None, slot_s: int | None = None) -> pd.DataFrame:
     """Aligned, masked, gated points per (job, device, tag), straight from the definitions."""
     rd = lambda t: pd.read_parquet(f"{base}/{t}.parquet")
     jobs, hier, dt, tags = rd("jobs"), rd("hierarchy"), rd("device_tags"), rd("tags")
@@ -161,6 +161,8 @@ def job_points(base: str, readings: pd.DataFrame | None = None) -> pd.DataFrame:
     r = r[r["value"].notna() & ~np.isnan(r["value"].astype(float))]
     x = jt.merge(r, on="tag_id")
     x = x[(x["epoch_s"] >= x["start_s"]) & (x["epoch_s"] < x["end_s"])]
+    if slot_s:
+        x = x.assign(epoch_s=(2 * x["epoch_s"] + slot_s) // (2 * slot_s) * slot_s)
     jk = ["building_id", "create_time", "trigger_time", "device_id"]
     out = []
     for key, g in x.groupby(jk):

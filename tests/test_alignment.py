@@ -87,3 +87,15 @@ def test_pivot_and_unpivot_round_trip(spark):
         (0, "x", 2.0), (0, "y", 5.0), (900, "x", 2.0), (900, "y", 0.0), (1800, "x", 0.0), (1800, "y", 0.0)}
     kept = align.pivot_channels(tagged, ["x", "y"], fill=None)
     assert {(r["epoch_s"], r["y"]) for r in kept.collect()} == {(0, 5.0), (900, None), (1800, None)}
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_attached_facts_do_not_depend_on_broadcasts(spark, how):
+    from tidemark.operators.joins import attach
+    rows = spark.createDataFrame([(k % 4, t) for k in range(8) for t in range(50)], "k int, t int")
+    facts = spark.createDataFrame([(0, "a"), (1, "b"), (9, "c")], "k int, name string")
+    few, many = (attach(rows, facts, ["k"], "t", how, max_rows=n) for n in (10, 0))
+    assert few.columns == many.columns and sorted(few.collect(), key=str) == sorted(many.collect(), key=str)
+    assert few.count() == (200 if how == "inner" else 400)
+    # Beyond the bound the large side is exchanged by key and part, never by key alone.
+    assert "hashpartitioning(k" not in few._jdf.queryExecution().toString().split("== Physical")[1]

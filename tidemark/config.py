@@ -43,8 +43,9 @@ class RiskConfig:
     # Quality rules of the landed feed.
     late_after_s: int = 86400
     gap_after_s: int = 3600
-    # Relative eigenvalue cut-off of the least-squares solve (minimum-norm solution).
-    eig_rcond: float = 1e-11
+    # Relative eigenvalue cut-off of the least-squares solve (minimum-norm solution): a few times the
+    # rounding error of a system of 136 columns, so that rare calendar levels of long series stay.
+    eig_rcond: float = 4 * 136 * 2.0 ** -52
 
 
 DEFAULT = RiskConfig()

@@ -108,21 +108,27 @@ def _model_row(pdf: pd.DataFrame, keys: list[str], n: float, intercept: float, b
     return pd.DataFrame(out)
 
 
-def solve_gram(pdf: pd.DataFrame, keys: list[str], rcond: float) -> pd.DataFrame:
-    """Minimum-norm least squares of one series from its Gram entries."""
-    A, t, center, cc = assemble_gram(pdf)
+def solve(A: np.ndarray, t: np.ndarray, center: float, lo: float, hi: float, rcond: float):
+    """Intercept, coefficients and explained sum of squares of the minimum-norm least squares."""
     n = A[CONST_IDX, CONST_IDX]
     s = A[:N_FEATURES, CONST_IDX]
     ybar_c = t[CONST_IDX] / n
-    if cc["lo"] == cc["hi"]:
-        return _model_row(pdf, keys, n, cc["lo"], np.zeros(N_FEATURES))
+    if lo == hi:
+        return lo, np.zeros(N_FEATURES), 0.0
     G = A[:N_FEATURES, :N_FEATURES] - np.outer(s, s) / n
     b = t[:N_FEATURES] - s * ybar_c
     w, V = np.linalg.eigh(G)
     keep = w > rcond * max(float(w.max()), 1.0)
     Vk = V[:, keep]
     beta = Vk @ ((Vk.T @ b) / w[keep])
-    return _model_row(pdf, keys, n, center + ybar_c - (s / n) @ beta, beta)
+    return center + ybar_c - (s / n) @ beta, beta, float(b @ beta)
+
+
+def solve_gram(pdf: pd.DataFrame, keys: list[str], rcond: float) -> pd.DataFrame:
+    """Minimum-norm least squares of one series from its Gram entries."""
+    A, t, center, cc = assemble_gram(pdf)
+    intercept, beta, _ = solve(A, t, center, cc["lo"], cc["hi"], rcond)
+    return _model_row(pdf, keys, A[CONST_IDX, CONST_IDX], intercept, beta)
 
 
 def model_schema(gram: DataFrame, keys: list[str]) -> T.StructType:

@@ -35,6 +35,6 @@ def attach(rows: DataFrame, facts: DataFrame, keys: list[str], spread: str, how:
     """
     if facts.count() <= max_rows:
         return rows.join(F.broadcast(facts), keys, how)
-    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).cast("long")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread), F.lit(SPREAD)))
     return dealt.join(facts.withColumn("_part", parts), [*keys, "_part"], how).drop("_part")

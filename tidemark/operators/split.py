@@ -14,8 +14,11 @@ an ordinary series is one bucket, a series of a trillion points is 16**6 buckets
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,3 +123,45 @@ def split_points(points: DataFrame, keys=("tag_id",), time_col: str = "epoch_s",
     keys = list(keys)
     sized = _with_digits(points, keys, time_col, sizes)
     return _rank(_with_bucket(sized, hash_key, time_col, seed, F.col("_d")).drop("_d"), keys, time_col, share)
+
+
+# Positions are listed in blocks of this many; a block is an array of 64-bit words.
+BLOCK = 1 << 16
+MAX_SHUFFLED = 1 << 28
+TIME_RANGE_S = 90 * 86400
+
+
+def _test_positions(sizes: DataFrame, seed: int, share: Fraction) -> DataFrame:
+    """Which positions of a seeded shuffle are test points, for each series length: n_points, block, words."""
+
+    def shuffle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for n in (int(n) for batch in batches for n in batch["n_points"]):
+            if n > MAX_SHUFFLED:
+                raise ValueError(f"a series of {n} points is too long to shuffle; split it by hash order")
+            order = np.random.RandomState(seed).permutation(n)
+            test = np.zeros(-(-n // BLOCK) * BLOCK, bool)
+            test[order[: -(-share.numerator * n // share.denominator)]] = True
+            words = np.packbits(test, bitorder="little").view("<i8").reshape(-1, BLOCK // 64)
+            yield pd.DataFrame({"n_points": n, "_block": range(len(words)), "_words": list(words)})
+
+    return sizes.select("n_points").distinct().mapInPandas(shuffle, "n_points long, _block long, _words array<long>")
+
+
+def permutation_split(points: DataFrame, keys=("tag_id",), time_col: str = "epoch_s",
+                      seed: int = DEFAULT.split_seed, share: Fraction = DEFAULT.test_share) -> DataFrame:
+    """Split unique points by a seeded shuffle of their numbers in time order, anew for each series.
+
+    The shuffle is that of NumPy's ``RandomState``, whose first ``ceil(share * n)`` entries are the test
+    points. It depends on a series' length alone, so it is made once for each length. A shuffle of n
+    numbers takes 8 n bytes in one worker; a series beyond ``MAX_SHUFFLED`` points raises an error.
+    """
+    keys = list(keys)
+    ranged = points.withColumns({"_b": F.floor(F.col(time_col) / TIME_RANGE_S), "_h": F.lit(0)})
+    ranked = _rank(ranged, keys, time_col, share).withColumn("_block", F.floor((F.col("rank") - 1) / BLOCK))
+    lengths = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_points"))
+    test = cut_lineage(_test_positions(lengths, seed, share))
+    place = F.pmod(F.col("rank") - 1, F.lit(BLOCK))
+    word = F.get("_words", F.floor(place / 64).cast("int"))
+    # A block holds 8 KB, so a broadcast stays under 40 MB.
+    return (attach(ranked, test, ["n_points", "_block"], time_col, max_rows=5000)
+            .withColumn("is_train", F.getbit(word, F.pmod(place, F.lit(64)).cast("int")) == 0).drop("_block", "_words"))
