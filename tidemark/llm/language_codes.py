@@ -107,7 +107,7 @@ class LanguageCodes:
         self.ambiguous_below, self.evidence = ambiguous_below, evidence
         share = np.array([(c + 0.5) / (c + 0.5).sum() for c in counts.values()])
         bits = [np.log(share[bit > 0].mean(0) / share[bit < 0].mean(0)) for bit in self.codes.T]
-        self.weights = np.array(bits, np.float32).reshape(len(bits), -1)
+        self.weights = np.array(bits, np.float32).reshape(len(bits), 1 << HASH_BITS)
         self.weights[:, 0] = 0
 
     def decode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
