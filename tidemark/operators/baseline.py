@@ -8,12 +8,10 @@ system is used. A level that has no training point gets coefficient 0.
 Scale design: a series may hold billions of points, so points never travel to one Python
 worker. Spark aggregates the sufficient statistics instead:
 
-1. training points are counted per calendar combination (month, day, hour, minute, weekday),
-   with partial aggregation before the shuffle; a series has at most a few million such
-   combinations however long its history;
-2. each combination contributes its level pairs to the series' Gram matrix ``[X 1]^T [X 1]``
-   and to ``X^T y``; after a second aggregation a series is at most 136 x 136 numbers;
-3. a grouped Pandas function solves each small system with an eigen-decomposition.
+1. each training point contributes its level pairs to the series' Gram matrix ``[X 1]^T [X 1]`` and
+   to ``X^T y``. They are summed where the points lie, so only partial sums are shuffled, at most
+   136 x 136 numbers for each series and task;
+2. a grouped Pandas function solves each small system with an eigen-decomposition.
 
 Scoring joins points to the one-row-per-series model table, and R² is a conditional
 aggregation of the scored points. All of it stays in built-in expressions.
@@ -42,8 +40,6 @@ N_FEATURES = 135
 CONST_IDX = 135     # the always-on column of the augmented Gram matrix
 DIM = 136
 
-CALENDAR = ("month", "day", "hour", "minute", "weekday")
-
 
 def with_calendar(df: DataFrame, epoch_col: str = "epoch_s",
                   offset_s: int = DEFAULT.utc_offset_s) -> DataFrame:
@@ -62,19 +58,14 @@ def gram_statistics(train: DataFrame, keys: list[str]) -> DataFrame:
     pair (i * DIM + j, i <= j), cnt, ysum (sum of value - center over points having both),
     ysq, lo, hi (only read on the constant-constant pair).
     """
-    yc = F.col("value") - F.col("center")
-    combos = (train.groupBy(*keys, "center", *CALENDAR)
-              .agg(F.count(F.lit(1)).alias("cnt"), F.sum(yc).alias("ysum"),
-                   F.sum(yc * yc).alias("ysq"), F.min("value").alias("lo"),
-                   F.max("value").alias("hi")))
     act = _active_indices()
     # Indices in ``act`` are strictly increasing, so i <= j holds for every listed pair.
     pairs = [act[i] * DIM + act[j] for i in range(len(act)) for j in range(i, len(act))]
-    exploded = combos.select(*keys, "center", F.explode(F.array(*pairs)).alias("pair"),
-                             "cnt", "ysum", "ysq", "lo", "hi")
+    exploded = train.select(*keys, "center", F.explode(F.array(*pairs)).alias("pair"), "value",
+                            (F.col("value") - F.col("center")).alias("_y"))
     return (exploded.groupBy(*keys, "center", "pair")
-            .agg(F.sum("cnt").alias("cnt"), F.sum("ysum").alias("ysum"),
-                 F.sum("ysq").alias("ysq"), F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+            .agg(F.count(F.lit(1)).alias("cnt"), F.sum("_y").alias("ysum"), F.sum(F.col("_y") * F.col("_y")).alias("ysq"),
+                 F.min("value").alias("lo"), F.max("value").alias("hi")))
 
 
 def assemble_gram(pdf: pd.DataFrame):
