@@ -83,7 +83,7 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, base: str) -> DataFrame:
     """The documents drawn, in up to four epochs, for a mixture that meets the weights of MIXTURE_WEIGHTS."""
-    documents = table(spark, base, "documents")
+    documents = table(spark, base, "documents").select("doc_id", "text", "lang", "source")
     return source_budget.draw_mixture(documents, mixture_tree(), max_epochs=4, weights=MIXTURE_WEIGHTS) \
         .select("doc_id", "epoch", "lang", "source", source_budget.word_count().alias("tokens"))
 
