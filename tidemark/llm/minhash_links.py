@@ -10,7 +10,8 @@ far below the limit. What remains is confirmed on the full sets.
 Each class is first compared with two hubs, the smallest and largest id in its bands. Where that
 leaves the members of a band in several components, these are compared block by block within
 tasks, which pass over pairs that links already connect. So a large group of near copies never
-becomes rows of pairs, and no link between components is lost.
+becomes rows of pairs, and no link between components is lost. Pages of one template may share bands
+without being similar enough. Where many do, only those with a rare shingle in common are compared.
 
 Documents without words have an empty set and link with nothing. Null ids are left out. Rows
 that repeat an id are one document, which links with whatever any of its rows is similar to.
@@ -179,16 +180,43 @@ def confirm(pairs: DataFrame, sets: DataFrame, at_least: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
+def with_rare_shingle_in_common(near: DataFrame, sets: DataFrame, at_least: int) -> DataFrame:
+    """The documents (doc_id, component, near) with ``near`` narrowed to those that may be linked.
+
+    Order a set of n shingles by how many documents of the neighbourhood hold each. Two linked sets
+    have at least ``at_least`` percent of n in common, so the rarest of these is among the first
+    ``n * (100 - at_least) / 100 + 1`` of both. Documents that no such shingle connects never link.
+    """
+    at = F.sequence(F.lit(1), F.length("shingles"), F.lit(8))
+    held = near.join(sets, "doc_id").select("near", "doc_id", F.expr("length(shingles) div 8").alias("n"), F.explode(
+        F.transform(at, lambda i: F.xxhash64(F.substring("shingles", i, 8)))).alias("shingle"))
+    common = held.groupBy("near", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Shingles of a single document come first and connect nothing, so they only take up places.
+    rare = held.join(common, ["near", "shingle"]).groupBy("near", "doc_id", "n") \
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("common")) \
+        .withColumn("places", F.expr(f"n * {100 - at_least} div 100 + 1 - (n - size(common))").cast("int")) \
+        .where("places > 0").select("near", "doc_id", F.explode(F.slice("common", 1, F.col("places"))).alias("rare")) \
+        .select("near", "doc_id", "rare.shingle")
+    rare = cut_lineage(rare)
+    first = rare.groupBy("near", "shingle").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    around = connect(rare.join(first, ["near", "shingle"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    return near.drop("near").join(around.select(F.col("id").alias("doc_id"), F.col("component").alias("near")), "doc_id")
+
+
 def settle(member: DataFrame, bits: DataFrame, sets: DataFrame, at_least: int) -> DataFrame:
     """Links (a, b) that join components whose members (band, first, doc_id, component) share a band.
 
-    Documents that shared bands connect form a neighbourhood. It is dealt into blocks, and every two
-    blocks meet in one task, which compares members of different components until they are linked.
+    Documents that shared bands connect form a neighbourhood. One of more than a block is first narrowed
+    by rare shingles. It is dealt into blocks, and every two blocks meet in one task, which compares members of different components until they are linked.
     A task holds two blocks at most and returns fewer links than it has components.
     """
     around = connect(member.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct())
     near = cut_lineage(member.select("doc_id", "component").distinct()
                        .join(around.select(F.col("id").alias("doc_id"), F.col("component").alias("near")), "doc_id"))
+    wide = cut_lineage(near.groupBy("near").count().where(F.col("count") > BLOCK).select("near"))
+    if not wide.isEmpty():
+        narrowed = with_rare_shingle_in_common(near.join(wide, "near"), sets, at_least)
+        near = cut_lineage(near.join(wide, "near", "left_anti").unionByName(narrowed))
     counts = near.groupBy("near").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = near.join(counts, "near").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
