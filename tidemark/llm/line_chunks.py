@@ -1,15 +1,17 @@
 """Remove passages of several lines that an earlier document of the corpus has.
 
-Every two lines in a row and every line of ``LONG_LINE`` bytes or more are looked up in the whole
-corpus. Of equal ones the document with the smallest id keeps its first; all later ones go.
-A longer passage is covered by its pairs of lines, so it goes completely, wherever it begins or
-ends. Other short lines stay, and each distinct line stays at least where it stands first.
+A rolling hash runs over the hashes of every two lines in a row. Where it occurs nowhere else in the
+corpus, the text is new, and a chunk ends. Inside repeated text, a chunk also ends where the hash is
+a multiple of ``CHUNK_LINES``. Both depend on the lines alone, so copies are cut alike wherever they
+stand, and no repeated passage is too short to hold a chunk. Single lines of ``LONG_LINE`` bytes or
+more are chunks of their own; other single lines stay.
 
-Blank lines belong to the line before them: they are compared between two lines, but do not make
-a passage out of a single one.
+Of equal passages the document with the smallest id keeps its first; all later ones go. Each chunk is
+compared byte for byte with the text it repeats. Where any copy differs, equal hashes were chance, and
+all copies of that chunk stay.
 
-Equal hashes only nominate passages. Their texts are then grouped byte for byte, and hashes that
-stand for more than one text remove nothing. All work is done by Spark's own functions.
+Blank lines belong to the line before them: they are compared between two lines, but do not make
+a passage out of a single one. All work is done by Spark's own functions.
 
 Null texts stay null, and empty ones empty. Rows with equal ids count as one document and keep
 the same passages; null ids count as one document that comes last. Other columns stay as they are.
@@ -26,6 +28,7 @@ from tidemark.operators.joins import bounded_broadcast
 from tidemark.session import cut_lineage
 
 LONG_LINE = 250
+CHUNK_LINES = 8
 _LAST = (1 << 63) - 1
 # A line feed before a line that is not blank.
 _NEXT_LINE = r"\n(?=[\x20\x09\x0B-\x0D]*+[^\x20\x09-\x0D])"
@@ -41,20 +44,64 @@ def _lines(text: Column) -> Column:
     return F.split(text, _NEXT_LINE)
 
 
-def _passages(text: Column) -> Column:
-    """Pairs of lines and long lines: number of the first line, number of lines, and text."""
-    def passage(at: Column, size: int, found: Column) -> Column:
-        return F.struct(at.alias("at"), F.lit(size).alias("size"), found.alias("passage"))
+def _bare(line: Column) -> Column:
+    return F.substring_index(line, "\n", 1)
+
+
+def _rolling_hashes(text: Column) -> Column:
+    """Hashes of every two lines in a row and of long lines: number of the first line, number of lines, hash."""
+    def hashed(at: Column, size: int, value: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(size).alias("size"), value.alias("_hash"))
+
+    def ends(lines: Column) -> Column:
+        return F.transform(lines, lambda line: F.xxhash64(_bare(line)))
+
+    def pair(lines: Column, bare: Column, line: Column, at: Column) -> Column:
+        some = (at > 0) | line.rlike(r"[^\x20\x09-\x0D]")
+        return F.when(some & (at < F.size(lines) - 1), F.xxhash64(F.xxhash64(line), F.get(bare, at + 1)))
+
+    return _let(_lines(text), lambda lines: _let(ends(lines), lambda bare: F.concat(
+        F.transform(lines, lambda line, at: hashed(at, 2, pair(lines, bare, line, at))),
+        F.transform(lines, lambda line, at: hashed(at, 1, F.when(F.octet_length(_bare(line)) >= LONG_LINE, F.get(bare, at)))))))
 
-    def bare(line: Column) -> Column:
-        return F.substring_index(line, "\n", 1)
 
-    def pair(lines: Column, line: Column, at: Column) -> Column:
-        return F.when((at > 0) | line.rlike(r"[^\x20\x09-\x0D]"), F.concat(line, F.lit("\n"), bare(F.get(lines, at + 1))))
+def _chunks(hashes: DataFrame) -> DataFrame:
+    """Repeated chunks: lines ``start`` to ``end`` of a row, and where the kept text begins (doc, row and line)."""
+    shared = hashes.groupBy("_hash").agg(F.min("_doc").alias("kept_doc"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = bounded_broadcast(cut_lineage(shared))
+    kept = hashes.join(shared, "_hash").where("_doc = kept_doc") \
+        .groupBy("_hash", "kept_doc").agg(F.min(F.struct("_row", "at")).alias("kept")) \
+        .select("_hash", "kept_doc", F.col("kept._row").alias("kept_row"), F.col("kept.at").alias("kept_at"))
 
-    return _let(_lines(text), lambda lines: F.concat(
-        F.transform(lines, lambda line, at: passage(at, 2, pair(lines, line, at))),
-        F.transform(lines, lambda line, at: passage(at, 1, F.when(F.octet_length(bare(line)) >= LONG_LINE, bare(line))))))
+    # The document that keeps a passage keeps its first one, and what overlaps with that.
+    first = F.min("at").over(Window.partitionBy("_doc", "_row", "_hash"))
+    copied = ["_doc", "_row", "size", "kept_doc", "kept_row", "shift"]
+    along = Window.partitionBy(*copied).orderBy("at")
+    goes_on = (F.lag("at").over(along) >= F.col("at") - 1) & (F.lag("_hash").over(along) % CHUNK_LINES != 0)
+    return hashes.join(bounded_broadcast(cut_lineage(kept)), "_hash").repartition("_doc", "_row") \
+        .withColumn("_first", first).where("_doc != kept_doc OR at >= _first + size") \
+        .withColumn("shift", F.col("at") - F.col("kept_at")) \
+        .withColumn("begins", F.when(goes_on, 0).otherwise(1)).withColumn("chunk", F.sum("begins").over(along)) \
+        .groupBy(*copied, "chunk").agg(F.min("at").alias("start"), F.expr("max(at) + size - 1").alias("end")) \
+        .select("_doc", "_row", "start", "end", "kept_doc", "kept_row", F.expr("start - shift").alias("kept_at"))
+
+
+def _differing(rows: DataFrame, text: str, chunks: DataFrame) -> DataFrame:
+    """The chunks (kept_doc, kept_row, kept_at, lines) of which not all copies equal the kept text."""
+    chunks = chunks.withColumn("lines", F.expr("end - start"))
+    same = ["kept_doc", "kept_row", "kept_at", "lines"]
+    kept = chunks.select(F.col("kept_doc").alias("_doc"), F.col("kept_row").alias("_row"), F.col("kept_at").alias("start"), *same)
+    places = chunks.select("_doc", "_row", "start", *same).union(kept.distinct()) \
+        .groupBy("_doc", "_row").agg(F.collect_list(F.struct("start", *same)).alias("_places"))
+
+    def cut(lines: Column, place: Column) -> Column:
+        whole = F.slice(lines, place.start + 1, place.lines)
+        return F.struct(*[place[c].alias(c) for c in same],
+                        F.concat_ws("\n", whole, _bare(F.get(lines, place.start + place.lines))).alias("passage"))
+
+    texts = rows.select("_doc", "_row", F.col(text).alias("_text")).join(places.hint("shuffle_hash"), ["_doc", "_row"]) \
+        .select(F.inline(_let(_lines(F.col("_text")), lambda lines: F.transform("_places", lambda place: cut(lines, place)))))
+    return texts.groupBy(*same, "passage").count().groupBy(*same).count().where("count > 1").select(*same)
 
 
 def _without(lines: Column, gone: Column) -> Column:
@@ -67,27 +114,15 @@ def _without(lines: Column, gone: Column) -> Column:
 def drop_repeated_chunks(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without repeated passages, and how many runs of lines each lost, in ``chunks_removed``."""
     # Rows are told apart by their text where ids are equal.
-    row = {"_doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), "_row": F.xxhash64(text)}
-    passages = documents.select(*[c.alias(n) for n, c in row.items()], F.inline(_passages(F.col(text)))) \
-        .where("passage IS NOT NULL").withColumn("_hash", F.xxhash64("passage"))
-    keys = cut_lineage(passages.drop("passage"))
-
-    shared = keys.groupBy("_hash").agg(F.min("_doc").alias("_owner"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = bounded_broadcast(cut_lineage(shared))
-
-    # Byte comparison: the texts behind each shared hash, grouped.
-    texts = passages.select("_hash", "passage").join(shared, "_hash", "left_semi")
-    unlike = texts.groupBy("_hash", "passage").count().groupBy("_hash").count().where("count > 1").select("_hash")
-
-    # The owner keeps its first passage, and what overlaps with that.
-    first = F.min("at").over(Window.partitionBy("_doc", "_row", "_hash"))
-    repeats = keys.join(shared, "_hash").join(cut_lineage(unlike), "_hash", "left_anti") \
-        .repartition("_doc", "_row").withColumn("_first", first) \
-        .where("_doc != _owner OR at >= _first + size") \
-        .groupBy("_doc", "_row").agg(F.collect_list(F.sequence("at", F.expr("at + size - 1"))).alias("_gone")) \
+    rows = documents.withColumns({"_doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST)), "_row": F.xxhash64(text)})
+    hashes = rows.select("_doc", "_row", F.inline(_rolling_hashes(F.col(text)))).where("_hash IS NOT NULL")
+    chunks = cut_lineage(_chunks(cut_lineage(hashes)))
+    differing = bounded_broadcast(cut_lineage(_differing(rows, text, chunks)))
+    repeats = chunks.withColumn("lines", F.expr("end - start")).join(differing, differing.columns, "left_anti") \
+        .groupBy("_doc", "_row").agg(F.collect_list(F.sequence("start", "end")).alias("_gone")) \
         .withColumn("_gone", F.sort_array(F.array_distinct(F.flatten("_gone"))))
 
-    found = documents.withColumns(row).join(repeats.hint("shuffle_hash"), ["_doc", "_row"], "left")
+    found = rows.join(repeats.hint("shuffle_hash"), ["_doc", "_row"], "left")
     left = F.when(F.col("_gone").isNull(), F.col(text)) \
         .otherwise(_let(_lines(F.col(text)), lambda lines: F.array_join(_without(lines, F.col("_gone")), "\n")))
     runs = F.size(F.filter("_gone", lambda at, i: (i == 0) | (F.get("_gone", i - 1) < at - 1)))
