@@ -1,7 +1,10 @@
 """Bodies and curves here are made up for the tests."""
 
+import json
 from datetime import datetime
 
+import pyarrow as pa
+
 from tidemark.plans import feed_queries, jobs, payload_queries
 from tidemark.sources import payloads as pl
 
@@ -30,6 +33,21 @@ def test_odd_elements():
         "invalid_json", "invalid_json", "invalid_json", "invalid_json", None, None]
 
 
+def test_a_worker_hands_on_readings_in_bounded_lots():
+    body = json.dumps([{"TagId": 1, "Time": t, "Value": t / 2} for t in range(pl.LOT // 4)])
+    lots = list(pl._parse_bodies(iter([pa.array([body, None, *[body] * 11, "[]"])])))
+    assert sum(map(len, lots)) == 14
+    sizes = [sum(len(r["readings"]) for r in lot.to_pylist()) for lot in lots]
+    assert sizes == [pl.LOT] * 3 + [0]
+
+
+def test_only_the_reason_is_made_to_find_bad_bodies(spark, monkeypatch):
+    monkeypatch.setattr(pl, "parsed", None)
+    found = {r.request_id: r.reason for r in pl.quarantine(payload_rows(spark)).collect()}
+    assert found == {2: "invalid_json", 3: "not_readings", 4: "missing", 5: "not_readings", 7: "invalid_json",
+                     9: "invalid_json", 10: "invalid_json"}
+
+
 def test_quarantine_names_reasons(spark, tmp_path):
     rows = payload_rows(spark)
     rows.union(rows.where("request_id = 2")).write.parquet(f"{tmp_path}/payloads.parquet")
