@@ -119,5 +119,5 @@ def payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
     Bodies are judged where they are read; only the rejected ones are grouped.
     """
     columns = ["request_id", "tag_id", "start_s", "end_s", "fetched_at", "body"]
-    rows = read_table(spark, base, "payloads").select(*columns, pl.parsed().reason.alias("reason"))
+    rows = read_table(spark, base, "payloads").select(*columns, pl.refused().alias("reason"))
     return rows.where("reason IS NOT NULL").groupBy(*columns, "reason").agg(F.count("*").alias("n_rows"))
