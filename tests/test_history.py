@@ -3,10 +3,11 @@
 import json
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tidemark.plans import history_queries, jobs
-from tidemark.sources.history import fetch_history, history_scan
+from tidemark.sources.history import GROUP_ROWS, fetch_history, history_scan
 
 
 def made_up_service():
@@ -101,3 +102,12 @@ def test_backlog_equals_plain_sweep(spark, data_dir, monkeypatch, folder, bucket
     monkeypatch.setattr(history_queries, "BUCKET_S", bucket * 86400)
     found = sorted(tuple(r) for r in history_queries.history_fetch_backlog(spark, f"{data_dir}/{folder}").collect())
     assert found and found == plain_backlog(f"{data_dir}/{folder}")
+
+
+def test_stored_responses_are_read_in_small_groups(spark, tmp_path):
+    requests = spark.range(900, numPartitions=1).selectExpr("id AS tag_id", "0L AS start_s", "9L AS end_s")
+    found = fetch_history(requests, lambda r: history_scan(r.coalesce(1), lambda *_: '[{"TagId":1,"Time":1,"Value":1}]'), str(tmp_path))
+    assert found.count() == 1
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "responses").glob("*.parquet")]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 900 and max(groups) <= GROUP_ROWS

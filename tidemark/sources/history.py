@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from .payloads import latest_fetch, parsed
 
+# A reader holds up to a row group of bodies at once, and a body may have some 100 KB.
+GROUP_ROWS = 256
 REQUEST = ["tag_id", "start_s", "end_s"]
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -64,7 +66,7 @@ def fetch_history(requests: DataFrame, call: Callable[[DataFrame], DataFrame], o
     """
     spark = requests.sparkSession
     asked = requests.select(*REQUEST).distinct()
-    call(asked).write.mode("overwrite").parquet(f"{out_dir}/responses")
+    call(asked).write.mode("overwrite").option("parquet.block.row.count.limit", GROUP_ROWS).parquet(f"{out_dir}/responses")
     responses = spark.read.parquet(f"{out_dir}/responses")
 
     own = F.filter("p.readings", lambda r: (r.tag_id == F.col("tag_id")) & (r.epoch_s >= F.col("start_s"))
