@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import session
+from tidemark.operators import align
 from tidemark.operators.split import split_points, split_readings
 
 
@@ -22,3 +23,8 @@ def largest_part(df):
 def test_split_deals_out_a_long_table(readings, split):
     found = split(readings.select("tag_id", "epoch_s", "value"))
     assert found.count() == 6000 and largest_part(found) <= 2000
+
+
+def test_alignment_deals_out_a_long_table(readings):
+    maps = align.device_maps(readings.selectExpr("tag_id % 3 AS device_id", "tag_id", "string(tag_id) AS channel", "epoch_s", "value"))
+    assert maps.count() == 6000 and largest_part(maps) <= 2000
