@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark import session
 from tidemark.operators import align
 from tidemark.operators.split import split_points, split_readings
+from tidemark.plans import catalog_queries
 
 
 @pytest.fixture
@@ -28,3 +29,12 @@ def test_split_deals_out_a_long_table(readings, split):
 def test_alignment_deals_out_a_long_table(readings):
     maps = align.device_maps(readings.selectExpr("tag_id % 3 AS device_id", "tag_id", "string(tag_id) AS channel", "epoch_s", "value"))
     assert maps.count() == 6000 and largest_part(maps) <= 2000
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_window_counts_deal_out_a_long_table(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 500)
+    assert "REPARTITION_BY_NUM" in plan(catalog_queries.window_readings(spark, f"{data_dir}/sf0.001"))

@@ -13,7 +13,7 @@ from ..config import DEFAULT
 from ..functions.scoring import is_usable
 from ..operators import catalog as cat
 from ..operators.joins import bounded_broadcast
-from ..session import cut_lineage
+from ..session import cut_lineage, task_count
 from ..sources.tables import read_table
 
 JOB_KEYS = cat.JOB_KEYS
@@ -296,16 +296,23 @@ FROM job_tags GROUP BY 1, 2, 3
 """
 
 
+# Readings of a tag are counted in time ranges of this length.
+COUNTED_S = 7 * 86400
+
+
 def window_readings(spark: SparkSession, base: str, cfg=DEFAULT) -> DataFrame:
     """Usable history per job and tag inside the job's window, zero counts included."""
     jc = cat.job_catalog(_t(spark, base, "jobs"), _t(spark, base, "hierarchy"),
                          _t(spark, base, "device_tags"), _t(spark, base, "tags"), cfg)
     jt = jc.select(*JOB_KEYS, "tag_id", "start_s", "end_s").distinct()
     r = _t(spark, base, "readings").filter(is_usable("value")).select("tag_id", "epoch_s")
-    inside = (r.join(bounded_broadcast(jt), "tag_id")
+    # Repeats are counted once for all jobs, in parts whose size does not grow with the table.
+    dealt = r.repartition(task_count(spark, r.count()), "tag_id", F.floor(F.col("epoch_s") / COUNTED_S))
+    times = dealt.groupBy("tag_id", F.floor(F.col("epoch_s") / COUNTED_S), "epoch_s").agg(F.count(F.lit(1)).alias("n"))
+    inside = (times.join(bounded_broadcast(jt), "tag_id")
               .filter((F.col("epoch_s") >= F.col("start_s")) & (F.col("epoch_s") < F.col("end_s"))))
     agg = inside.groupBy(*JOB_KEYS, "tag_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("epoch_s").alias("n_epochs"),
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_epochs"),
         F.min("epoch_s").alias("first_epoch_s"), F.max("epoch_s").alias("last_epoch_s"))
     return (jt.join(agg, [*JOB_KEYS, "tag_id"], "left")
             .select(*JOB_KEYS, "tag_id",
