@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark import session
 from tidemark.operators import align
 from tidemark.operators.split import split_points, split_readings
-from tidemark.plans import catalog_queries
+from tidemark.plans import catalog_queries, model_checks
 
 
 @pytest.fixture
@@ -38,3 +38,13 @@ def plan(df):
 def test_window_counts_deal_out_a_long_table(spark, data_dir, monkeypatch):
     monkeypatch.setattr(session, "TASK_ROWS", 500)
     assert "REPARTITION_BY_NUM" in plan(catalog_queries.window_readings(spark, f"{data_dir}/sf0.001"))
+
+
+def test_monthly_sums_are_complete_in_one_task(spark, readings, tmp_path, monkeypatch):
+    readings.write.parquet(f"{tmp_path}/readings.parquet")
+    seen = []
+    sums = model_checks.gram_statistics
+    monkeypatch.setattr(model_checks, "gram_statistics", lambda points, keys: seen.append(points) or sums(points, keys))
+    model_checks.monthly_backtest(spark, str(tmp_path))
+    places = seen[0].select("tag_id", "month_start", F.spark_partition_id().alias("part")).distinct()
+    assert places.count() == places.select("tag_id", "month_start").distinct().count() > 40
