@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark import session
 from tidemark.operators import align
 from tidemark.operators.split import split_points, split_readings
-from tidemark.plans import catalog_queries, model_checks
+from tidemark.plans import catalog_queries, feature_queries, model_checks
 
 
 @pytest.fixture
@@ -48,3 +48,14 @@ def test_monthly_sums_are_complete_in_one_task(spark, readings, tmp_path, monkey
     model_checks.monthly_backtest(spark, str(tmp_path))
     places = seen[0].select("tag_id", "month_start", F.spark_partition_id().alias("part")).distinct()
     assert places.count() == places.select("tag_id", "month_start").distinct().count() > 40
+
+
+def test_feature_scores_leave_points_where_they_are(spark, readings, tmp_path):
+    readings.write.parquet(f"{tmp_path}/readings.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = plan(feature_queries.top_calendar_features(spark, str(tmp_path))).count("SortMergeJoin")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert joins == 1  # that of the level sums with one sum for each series
