@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import session
+from tidemark.config import DEFAULT
 from tidemark.operators import align
-from tidemark.operators.split import split_points, split_readings
-from tidemark.plans import catalog_queries, feature_queries, model_checks
+from tidemark.operators.split import _last_test_points, split_digest, split_in_place, split_points, split_readings
+from tidemark.plans import catalog_queries, feature_queries, jobs, model_checks
 
 
 @pytest.fixture
@@ -31,6 +32,36 @@ def test_alignment_deals_out_a_long_table(readings):
     assert maps.count() == 6000 and largest_part(maps) <= 2000
 
 
+def test_aligned_timestamps_of_a_device_lie_together(readings):
+    maps = align.device_maps(readings.selectExpr("tag_id AS device_id", "tag_id", "string(tag_id) AS channel", "epoch_s", "value"))
+    places = maps.select("device_id", F.spark_partition_id().alias("part")).distinct()
+    assert maps.count() == 6000 and places.count() <= 40 + 12  # a device more for each edge between tasks
+
+
+def test_split_in_place_equals_the_ranked_split(spark):
+    # Series of 1 to 3,000 points.
+    points = spark.range(9000).selectExpr("CASE WHEN id < 40 THEN floor(sqrt(id)) ELSE 10 + id % 3 END AS tag_id",
+                                          "1700000000 + id * 60 AS epoch_s", "id % 7 + 0.5D AS value")
+    sizes = points.groupBy("tag_id").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("center"))
+    columns = ["tag_id", "epoch_s", "value", "n_points", "is_train"]
+    found, ranked = (df.select(*columns) for df in (split_in_place(points, sizes), split_points(points)))
+    assert found.count() == 9000 and found.exceptAll(ranked).isEmpty()
+    digest = split_digest()
+    far = _last_test_points(points, sizes, ["tag_id"], "epoch_s", digest, DEFAULT.test_share, float("inf"))
+    near = _last_test_points(points, sizes, ["tag_id"], "epoch_s", digest, DEFAULT.test_share, 6.0)
+    assert far.count() == sizes.count() and far.exceptAll(near).isEmpty()
+
+
+@pytest.mark.parametrize("query", [jobs.regular_tag_job])
+def test_aligned_points_are_not_stored(spark, data_dir, monkeypatch, query):
+    stored, kind = [], type(spark.range(1))
+    checkpoint, persist = kind.checkpoint, kind.persist
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *a, **k: stored.append(df.columns) or checkpoint(df, *a, **k))
+    monkeypatch.setattr(kind, "persist", lambda df, *a, **k: stored.append(df.columns) or persist(df, *a, **k))
+    query(spark, f"{data_dir}/sf0.001")
+    assert stored and not [c for c in stored if {"tag_id", "epoch_s", "value"} <= set(c)]
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
