@@ -7,7 +7,7 @@ from tidemark import session
 from tidemark.config import DEFAULT
 from tidemark.operators import align
 from tidemark.operators.split import _last_test_points, split_digest, split_in_place, split_points, split_readings
-from tidemark.plans import catalog_queries, feature_queries, jobs, model_checks
+from tidemark.plans import align_queries, catalog_queries, feature_queries, jobs, model_checks
 
 
 @pytest.fixture
@@ -52,7 +52,7 @@ def test_split_in_place_equals_the_ranked_split(spark):
     assert far.count() == sizes.count() and far.exceptAll(near).isEmpty()
 
 
-@pytest.mark.parametrize("query", [jobs.regular_tag_job])
+@pytest.mark.parametrize("query", [jobs.regular_tag_job, align_queries.alignment_effect])
 def test_aligned_points_are_not_stored(spark, data_dir, monkeypatch, query):
     stored, kind = [], type(spark.range(1))
     checkpoint, persist = kind.checkpoint, kind.persist
