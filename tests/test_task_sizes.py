@@ -53,12 +53,18 @@ def test_split_in_place_equals_the_ranked_split(spark):
 
 
 @pytest.mark.parametrize("query", [jobs.regular_tag_job, align_queries.alignment_effect])
-def test_aligned_points_are_not_stored(spark, data_dir, monkeypatch, query):
+def test_aligned_points_are_not_stored(spark, readings, tmp_path, monkeypatch, query):
+    tables = {"readings": readings, "tags": spark.range(40).selectExpr("id", "2 AS type"),
+              "hierarchy": spark.sql("SELECT 1L AS id, 5L AS customer_id"),
+              "device_tags": spark.range(40).selectExpr("5L AS customer_id", "id % 3 AS device_id", "'温度' AS name", "id AS tag_id"),
+              "jobs": spark.sql("SELECT 1L AS building_id, DATE'2023-11-01' AS create_time, DATE'2024-03-01' AS trigger_time")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
     stored, kind = [], type(spark.range(1))
     checkpoint, persist = kind.checkpoint, kind.persist
     monkeypatch.setattr(kind, "checkpoint", lambda df, *a, **k: stored.append(df.columns) or checkpoint(df, *a, **k))
     monkeypatch.setattr(kind, "persist", lambda df, *a, **k: stored.append(df.columns) or persist(df, *a, **k))
-    query(spark, f"{data_dir}/sf0.001")
+    assert query(spark, str(tmp_path)).columns
     assert stored and not [c for c in stored if {"tag_id", "epoch_s", "value"} <= set(c)]
 
 
