@@ -7,7 +7,11 @@ entries are then ranked by exact distance.
 
 The codebooks are fitted on at most ``SAMPLE`` vectors. Every vector is indexed. Equal vectors are
 one entry that lists as many of their smallest ids as a result can hold, so a very common vector
-costs no more than a rare one and no neighbour is lost. Large cells are searched in parts.
+costs no more than a rare one and no neighbour is lost.
+
+The index is dealt evenly to parts. A query goes to each part once, with the distance up to which
+cells are visited, and brings back its nearest entries there. Rows between the steps thus grow with
+the number of queries, not with that of the cells they visit.
 
 Vectors that are null, all zero, of another length than most, or hold a null or non-finite
 component take no part. A null id takes no part either. Rows that repeat an id with the same
@@ -29,7 +33,7 @@ from tidemark.session import cut_lineage
 SAMPLE = 20_000
 CELL_VECTORS = 32
 MAX_CENTROIDS = 128
-PART_VECTORS = 20_000
+PARTS, PART_VECTORS = 32, 200_000  # more parts only where they would hold more vectors
 # Vectors without much structure need a large share: directions drawn at random reach a recall
 # of 0.95 with half of all vectors, clustered ones with far fewer.
 MIN_CANDIDATES, SHARE = 4_000, 0.5
@@ -50,23 +54,20 @@ def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (rows ** 2).sum(1)[:, None] - 2 * rows @ centres.T + (centres ** 2).sum(1)
 
 
-def visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> list[int]:
-    """Filled cells in order of the summed distance of their halves, until they hold ``wanted`` vectors."""
+def visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: int) -> float:
+    """The summed distance up to which cells are visited, nearest first, until they hold ``wanted`` vectors."""
     one, two = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
     near, far = first[one], second[two]
-    heap, cells, held = [(near[0] + far[0], 0, 0)], [], 0
+    heap, reach, held = [(near[0] + far[0], 0, 0)], 0.0, 0
     while heap and held < wanted:
-        _, i, j = heapq.heappop(heap)
-        cell = int(one[i]) * len(second) + int(two[j])
-        if sizes[cell]:
-            cells.append(cell)
-            held += int(sizes[cell])
+        reach, i, j = heapq.heappop(heap)
+        held += int(sizes[int(one[i]) * len(second) + int(two[j])])
         # Each pair is reached once: along the first half from column 0, then along the second.
         if j == 0 and i + 1 < len(one):
             heapq.heappush(heap, (near[i + 1] + far[0], i + 1, 0))
         if j + 1 < len(two):
             heapq.heappush(heap, (near[i] + far[j + 1], i, j + 1))
-    return cells
+    return float(reach)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -116,28 +117,32 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = SH
     sizes = np.zeros(len(books[0]) * len(books[1]), np.int64)
     for cell, n in index.groupBy("cell").count().collect():  # at most MAX_CENTROIDS squared rows
         sizes[cell] = n
-    parts = -(-sizes // PART_VECTORS)
+    parts = max(PARTS, -(-total // PART_VECTORS))
     candidates = max(MIN_CANDIDATES, int(share * total))
 
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ways(q: np.ndarray) -> list[np.ndarray]:
+        """Squared distances of a query's halves to the centroids, to the last digit the same in every batch."""
+        return [((part - book) ** 2).sum(1) for part, book in zip((q[:half], q[half:]), books)]
+
+    @F.arrow_udf("double")
+    def reach_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            x = _matrix(batch.column(1))
-            ways = [_distances(part, book) for part, book in zip((x[:, :half], x[:, half:]), books)]
-            cells = [visit(a, b, sizes, candidates) for a, b in zip(*ways)]
-            stops = [[(c, p) for c in found for p in range(parts[c])] for found in cells]
-            which = np.repeat(np.arange(len(x)), [len(s) for s in stops])
-            flat = np.array([s for found in stops for s in found], np.int32).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(which)).columns, pa.array(flat[:, 0]),
-                                              pa.array(flat[:, 1])], ["query", "vector", "cell", "part"])
-
-    def search(cell: pa.Table, queries: pa.Table) -> pa.Table:
+            yield pa.array([visit(*ways(q), sizes, candidates) for q in _matrix(batch)], pa.float64())
+
+    def search(held: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
-        if len(cell) and len(queries):
-            x, entry = _matrix(cell["vector"]), cell["entry"].to_numpy()
-            for query, q in zip(queries["query"].to_numpy(), _matrix(queries["vector"])):
-                distance = np.sqrt(((x - q) ** 2).sum(1))
-                best = np.lexsort((entry, distance))[: k + 1]
-                found.append((np.full(len(best), query), entry[best], distance[best]))
+        if len(held) and len(queries):
+            x, entry = _matrix(held["vector"]), held["entry"].to_numpy()
+            one, two = np.divmod(held["cell"].to_numpy(), len(books[1]))
+            for query, reach, q in zip(queries["query"].to_numpy(), queries["reach"].to_numpy(), _matrix(queries["sought"])):
+                near, far = ways(q)
+                visited = np.flatnonzero(near[one] + far[two] <= reach)
+                distance = np.sqrt(((x[visited] - q) ** 2).sum(1))
+                if len(distance) > k + 1:
+                    close = distance <= np.partition(distance, k)[k]
+                    visited, distance = visited[close], distance[close]
+                best = np.lexsort((entry[visited], distance))[: k + 1]
+                found.append((np.full(len(best), query), entry[visited[best]], distance[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0)] * 3
         return pa.table({"query": pa.array(columns[0], pa.int64()), "entry": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
@@ -145,12 +150,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, share: float = SH
     asked = rows.where(is_query).join(entries.select("vector", F.col("entry").alias("query")), "vector")
     asked = cut_lineage(asked.select(F.col("vec_id").alias("query_id"), "query"))
     queries = entries.select(F.col("entry").alias("query"), "vector").join(asked.select("query").distinct(), "query") \
-        .select("query", "vector").mapInArrow(plan, index.select(F.col("entry").alias("query"), "vector", "cell",
-                                                                 F.lit(0).alias("part")).schema)
-    part_of = F.pmod(F.xxhash64("entry"), F.element_at(F.lit([int(max(p, 1)) for p in parts]), F.col("cell") + 1))
-    held = index.select("entry", "vector", "cell", part_of.cast("int").alias("part"))
-    hits = held.groupBy("cell", "part").cogroup(queries.groupBy("cell", "part")) \
-        .applyInArrow(search, "query long, entry long, score double")
+        .select("query", F.col("vector").alias("sought"), reach_of("vector").alias("reach")) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    held = index.select("entry", "vector", "cell", F.pmod(F.xxhash64("entry"), F.lit(parts)).cast("int").alias("part"))
+    hits = held.groupBy("part").cogroup(queries.groupBy("part")).applyInArrow(search, "query long, entry long, score double")
 
     def top(rows: DataFrame, by: str, other: str, n: int) -> DataFrame:
         order = Window.partitionBy(by).orderBy("score", other)
