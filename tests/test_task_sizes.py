@@ -96,3 +96,14 @@ def test_feature_scores_leave_points_where_they_are(spark, readings, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert joins == 1  # that of the level sums with one sum for each series
+
+
+def test_backfitted_series_are_not_gathered(spark, readings, tmp_path):
+    readings.write.parquet(f"{tmp_path}/readings.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = plan(feature_queries.backfit_baseline(spark, str(tmp_path)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
