@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark import session
 from tidemark.config import DEFAULT
 from tidemark.operators import align
+from tidemark.operators.baseline import CONST_IDX, DIM, gram_statistics, with_calendar
 from tidemark.operators.split import _last_test_points, split_digest, split_in_place, split_points, split_readings
 from tidemark.plans import align_queries, catalog_queries, feature_queries, jobs, model_checks
 
@@ -107,3 +108,40 @@ def test_backfitted_series_are_not_gathered(spark, readings, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in found and "SortMergeJoin" not in found
+
+
+@pytest.mark.parametrize("tags", [3, 500])  # few long series, and many short ones
+def test_a_point_is_summed_without_a_row_for_each_pair_of_levels(readings, tags):
+    points = with_calendar(readings.selectExpr(f"epoch_s div 900 % {tags} AS tag_id", "epoch_s", "value", "3.0D AS center"))
+    sums = gram_statistics(points, ["tag_id"])
+    assert "Generate" not in plan(sums)
+    hour, minute, constant = F.col("hour") + 44, F.col("minute") + 68, F.lit(CONST_IDX)
+    for i, j in ((hour, minute), (minute, constant), (constant, constant)):
+        y = F.sum(F.col("value") - 3) if j is constant else F.lit(0.0)
+        want = points.groupBy("tag_id", (i * DIM + j).alias("pair")).agg(F.count(F.lit(1)).alias("cnt"), y.alias("ysum"))
+        found = sums.select("tag_id", "pair", "cnt", "ysum")
+        assert want.count() and want.exceptAll(found).isEmpty()
+
+
+def test_values_side_by_side_are_the_aligned_points(spark):
+    tagged = spark.range(600).selectExpr(
+        "id % 2 AS device_id", "id % 5 AS tag_id", "element_at(array('负载率', '电流谐波', '温度', '温度', '湿度'), int(id % 5) + 1) AS channel",
+        "id % 90 AS epoch_s", "double(id % 31) AS value")
+    maps, chans = align.device_maps(tagged), align.device_channels(tagged)
+    columns = ["device_id", "tag_id", "epoch_s", "value"]
+    found = align.tag_points(align.device_values(maps, chans), chans).select(*columns)
+    want = align.aligned_series(maps, chans).select(*columns)
+    assert found.count() == want.count() and found.exceptAll(want).isEmpty() and not want.filter("value IS NULL").isEmpty()
+
+
+def test_only_points_of_regular_series_are_scored(spark, tmp_path, monkeypatch):
+    # Tag 0 follows the hour of the day; tag 1 follows nothing in the calendar.
+    value = "CASE id % 2 WHEN 0 THEN id div 8 % 24 ELSE crc32(string(id)) % 100 END"
+    tables = {"readings": spark.range(8000).selectExpr("id % 2 AS tag_id", "1700000000 + id div 2 * 900 AS epoch_s", f"double({value}) AS value"),
+              "tags": spark.range(2).selectExpr("id", "2 AS type"), "hierarchy": spark.sql("SELECT 1L AS id, 5L AS customer_id"),
+              "device_tags": spark.range(2).selectExpr("5L AS customer_id", "3L AS device_id", "if(id = 0, '温度', '湿度') AS name", "id AS tag_id"),
+              "jobs": spark.sql("SELECT 1L AS building_id, DATE'2023-11-01' AS create_time, DATE'2024-03-01' AS trigger_time")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    scored = jobs.RiskJob(spark, str(tmp_path)).scored
+    assert {r.tag_id for r in scored.select("tag_id").distinct().collect()} == {0} and scored.count() == 4000
